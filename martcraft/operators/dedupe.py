@@ -59,3 +59,27 @@ def merge_on_match_key(df: DataFrame, match_key: str, order: Sequence[Column]) -
     keyed = keep_first(df.where(F.col(match_key).isNotNull()), [match_key], order)
     unkeyed = df.where(F.col(match_key).isNull())
     return keyed.unionByName(unkeyed)
+
+
+def ascending_key(c: str | Column) -> list[Column]:
+    """Struct fields sorting ``c`` ascending with NULLs last under ``min``."""
+    column = F.col(c) if isinstance(c, str) else c
+    return [column.isNull(), column]
+
+
+def descending_time_key(c: str | Column) -> list[Column]:
+    """Struct fields sorting a timestamp descending with NULLs last under ``min``."""
+    column = F.col(c) if isinstance(c, str) else c
+    return [column.isNull(), -F.unix_micros(column.cast("timestamp"))]
+
+
+def priority_struct(key_fields: Sequence[Column], payload: Sequence[str]) -> Column:
+    """A struct whose natural order is the priority order (smallest is best),
+    carrying ``payload`` columns so that ``min`` returns the best row itself.
+
+    ``min`` over it is an ordinary aggregate, so "best row per key" can be
+    combined map-side, maintained in streaming state, or taken over a running
+    window, all with the same priority as ``keep_first``.
+    """
+    fields = [f.alias(f"_p{i}") for i, f in enumerate(key_fields)]
+    return F.struct(*fields, F.struct(*[F.col(c) for c in payload]).alias("row"))

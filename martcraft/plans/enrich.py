@@ -11,6 +11,17 @@ from martcraft.operators.joins import lookup_join
 CUSTOMER_MATCHED = "_customer_matched"
 
 
+def revenue_lines(stg_orders: DataFrame) -> DataFrame:
+    """Staged lines with order date and exact line revenue, before any lookup.
+
+    The daily mart needs nothing else (orphans count and each line's own price
+    is used), so it is built from these without joining the dimensions.
+    """
+    cents = to_cents(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price_usd_exact"))
+    return (stg_orders.withColumn("order_date", F.col("created_at").cast("date"))
+            .withColumn("line_revenue_cents", cents))
+
+
 def enrich_order_lines(stg_orders: DataFrame, stg_customers: DataFrame,
                        stg_products: DataFrame) -> DataFrame:
     """One row per staged line of any status, with revenue and dimension attributes.

@@ -52,9 +52,13 @@ class RetailPipeline:
     def order_lines(self) -> DataFrame:
         return enrich.enrich_order_lines(self.stg_orders, self.stg_customers, self.stg_products)
 
+    @cached_property
+    def revenue_lines(self) -> DataFrame:
+        return enrich.revenue_lines(self.stg_orders)
+
     @cached_property
     def daily_revenue(self) -> DataFrame:
-        return marts.daily_revenue(self.order_lines)
+        return marts.daily_revenue(self.revenue_lines)
 
     @cached_property
     def customer_lifetime_value(self) -> DataFrame:
@@ -81,6 +85,7 @@ class RetailPipeline:
         """
         checkpoint_dir(self.spark, fallback_checkpoint_dir)
         self.order_lines = self.order_lines.checkpoint(eager=True)
+        self.revenue_lines = self.order_lines
         self.__dict__.pop("daily_revenue", None)
         self.__dict__.pop("customer_lifetime_value", None)
 
@@ -98,3 +103,9 @@ def workspace(spark: SparkSession, folder: str, name: str) -> str:
     folder, so builds over different inputs never overwrite each other.
     """
     return f"{warehouse_dir(spark).rstrip('/')}/martcraft/{dataset_tag(folder)}/{name}"
+
+
+def ensure_checkpoints(spark: SparkSession, folder: str) -> str:
+    """The session's checkpoint folder; when the session names none, one beside the
+    stored tables of ``folder`` (never a machine-local temporary folder)."""
+    return checkpoint_dir(spark, workspace(spark, folder, "_checkpoints"))

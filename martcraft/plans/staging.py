@@ -19,8 +19,8 @@ from martcraft.functions.parsing import parse_event_time, parse_iso_date, parse_
     strip_money_symbols
 from martcraft.functions.text import blank_to_null, clean_email, fill_default, trimmed_lower, \
     trimmed_upper
-from martcraft.operators.dedupe import RANK_COL, asc_nulls_last, keep_first, merge_on_match_key, \
-    rank_within_key
+from martcraft.operators.dedupe import RANK_COL, asc_nulls_last, ascending_key, \
+    descending_time_key, keep_first, merge_on_match_key, priority_struct, rank_within_key
 
 # Accepted codes of the published order lines.
 ACCEPTED_CURRENCIES = ("USD", "EUR", "GBP")
@@ -63,6 +63,19 @@ def newest_copy_order() -> list[Column]:
     return [F.col("created_at").desc_nulls_last(), *asc_nulls_last(ORDER_TIE_COLUMNS)]
 
 
+# Cleaned columns of a copy, carried by ``copy_priority`` so that ``min`` yields the copy.
+COPY_PAYLOAD = ("order_id", "customer_id", "product_id", "quantity", "unit_price_exact",
+                "unit_price_usd_exact", "currency", "status", "created_at")
+
+
+def copy_priority() -> Column:
+    """The copy priority of ``newest_copy_order`` as a struct: ``min`` picks the survivor."""
+    fields = descending_time_key("created_at")
+    for c in ORDER_TIE_COLUMNS:
+        fields += ascending_key(c)
+    return priority_struct(fields, COPY_PAYLOAD)
+
+
 def order_rejection_reason() -> Column:
     """First validation rule a surviving copy fails, NULL when it is valid."""
     return (F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
@@ -123,8 +136,8 @@ def current_row_order() -> list[Column]:
             *asc_nulls_last(CUSTOMER_RAW_ORDER)]
 
 
-def clean_customer_rows(rows: DataFrame) -> DataFrame:
-    """Cleaned customer columns in published order."""
+def clean_customer_rows(rows: DataFrame, extra=()) -> DataFrame:
+    """Cleaned customer columns in published order (plus ``extra`` columns as they are)."""
     return rows.select(
         F.col("customer_id"),
         F.trim("first_name").alias("first_name"),
@@ -133,6 +146,7 @@ def clean_customer_rows(rows: DataFrame) -> DataFrame:
         fill_default("country", "Unknown").alias("country"),
         parse_iso_date("signup_date").alias("signup_date"),
         parse_iso_datetime("updated_at").alias("updated_at"),
+        *[F.col(c) for c in extra],
     )
 
 
