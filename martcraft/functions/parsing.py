@@ -1,9 +1,9 @@
 """Parsing of the text columns the extracts deliver.
 
-Timestamps are matched against whole-string patterns and assembled with
-``try_make_timestamp_ntz``.  That keeps parsing zone-free (the extracts carry
-no zone), lets one-digit fields through, and turns impossible dates such as
-month 13 or ``00/00/0000`` into NULL instead of failing the job.
+Timestamps are first matched against whole-string patterns (which fix the
+digit counts, one-digit fields allowed) and only then parsed with the matching
+layout; impossible dates such as month 13 or ``00/00/0000`` become NULL
+instead of failing the job.
 """
 
 from __future__ import annotations
@@ -21,49 +21,31 @@ US_DATETIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
 ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
-def _field(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _guarded(text: Column, pattern: str, layout: str) -> Column:
+    """Parse ``text`` with ``layout`` only when it fits ``pattern`` whole.
 
-
-def _assemble(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    valid_clock = (h < 24) & (mi < 60) & (s < 60)
-    return F.when(
-        valid_clock,
-        F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)")),
-    )
+    The pattern fixes the digit counts; the layout parser then rejects
+    impossible dates and times.  Parsing happens in the session time zone,
+    which ``martcraft.session`` pins to UTC, so the wall-clock value is kept
+    exactly when cast to ``timestamp_ntz``.
+    """
+    return F.when(text.rlike(pattern),
+                  F.try_to_timestamp(text, F.lit(layout)).cast("timestamp_ntz"))
 
 
 def parse_iso_datetime(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (one-digit fields allowed) as timestamp_ntz, else NULL."""
-    t = F.trim(col(c))
-    p = ISO_DATETIME
-    return F.when(
-        t.rlike(p),
-        _assemble(_field(t, p, 1), _field(t, p, 2), _field(t, p, 3),
-                  _field(t, p, 4), _field(t, p, 5), _field(t, p, 6)),
-    )
+    return _guarded(F.trim(col(c)), ISO_DATETIME, "yyyy-M-d H:m:s")
 
 
 def parse_us_datetime(c: str | Column) -> Column:
     """``MM/dd/yyyy HH:mm`` (one-digit fields allowed) as timestamp_ntz, else NULL."""
-    t = F.trim(col(c))
-    p = US_DATETIME
-    return F.when(
-        t.rlike(p),
-        _assemble(_field(t, p, 3), _field(t, p, 1), _field(t, p, 2),
-                  _field(t, p, 4), _field(t, p, 5), F.lit(0)),
-    )
+    return _guarded(F.trim(col(c)), US_DATETIME, "M/d/yyyy H:m")
 
 
 def parse_iso_date_midnight(c: str | Column) -> Column:
     """``yyyy-MM-dd`` (one-digit fields allowed) as midnight timestamp_ntz, else NULL."""
-    t = F.trim(col(c))
-    p = ISO_DATE
-    return F.when(
-        t.rlike(p),
-        _assemble(_field(t, p, 1), _field(t, p, 2), _field(t, p, 3),
-                  F.lit(0), F.lit(0), F.lit(0)),
-    )
+    return _guarded(F.trim(col(c)), ISO_DATE, "yyyy-M-d")
 
 
 def parse_event_time(c: str | Column) -> Column:
@@ -73,13 +55,7 @@ def parse_event_time(c: str | Column) -> Column:
 
 def parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text as a date, NULL when unreadable."""
-    t = F.trim(col(c))
-    p = ISO_DATE
-    return F.when(
-        t.rlike(p), F.try_make_timestamp_ntz(
-            _field(t, p, 1), _field(t, p, 2), _field(t, p, 3), F.lit(0), F.lit(0),
-            F.lit(0).cast("decimal(8,6)"))
-    ).cast("date")
+    return parse_iso_date_midnight(c).cast("date")
 
 
 def strip_money_symbols(c: str | Column) -> Column:
