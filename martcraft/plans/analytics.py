@@ -60,7 +60,8 @@ def revenue_concentration(clv: DataFrame, shares=CONCENTRATION_SHARES) -> DataFr
     valued = clv.where(F.col("revenue_cents").isNotNull()).select("customer_id", "revenue_cents")
     positioned = global_positions(valued, [F.col("revenue_cents").desc(),
                                            F.col("customer_id").asc()])
-    totals = valued.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue_cents").alias("total_cents"))
+    totals = positioned.agg(F.count(F.lit(1)).alias("n"),
+                            F.sum("revenue_cents").alias("total_cents"))
     share_rows = spark.createDataFrame([(float(s),) for s in shares], "top_share double")
     wanted = (share_rows.crossJoin(totals).where(F.col("n") > 0)
               .withColumn("customers", F.ceil(F.col("top_share") * F.col("n")).cast("long")))

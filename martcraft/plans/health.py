@@ -172,7 +172,7 @@ def orphan_order_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def health_check_log(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the five checks and append them to the audit log; returns this run's rows."""
-    pipe = RetailPipeline.from_folder(spark, folder)
+    pipe = RetailPipeline.materialized(spark, folder)
     return run_health_checks(pipe, workspace(spark, folder, "pipeline_health"))
 
 

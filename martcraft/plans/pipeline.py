@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcraft import schemas
 from martcraft.plans import enrich, marts, staging
-from martcraft.session import checkpoint_dir, prepare_session, warehouse_dir
+from martcraft.session import checkpoint_dir, prepare_session, reliable_checkpoint, warehouse_dir
 from martcraft.sources.raw import read_raw_customers, read_raw_orders, read_raw_products
 
 
@@ -35,6 +35,18 @@ class RetailPipeline:
         return cls(spark, read_raw_orders(spark, folder), read_raw_customers(spark, folder),
                    read_raw_products(spark, folder), **kwargs)
 
+    @classmethod
+    def materialized(cls, spark: SparkSession, folder: str, **kwargs) -> RetailPipeline:
+        """A pipeline whose staged and enriched relations are checkpointed.
+
+        For jobs that read several layers: the tests of different relations
+        prune different columns, so Spark cannot share their shuffles, and
+        without this each consumer would re-read and re-stage the raw orders.
+        """
+        pipe = cls.from_folder(spark, folder, **kwargs)
+        pipe.materialize(workspace(spark, folder, "_checkpoints"))
+        return pipe
+
     # ------------------------------------------------------------------ layers
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -78,13 +90,18 @@ class RetailPipeline:
         }
 
     def materialize(self, fallback_checkpoint_dir: str | None = None) -> None:
-        """Checkpoint the enriched lines (reliably, in the shared checkpoint folder)
-        so that marts, tests and monitors reuse them instead of re-staging.
+        """Checkpoint the staged relations and the enriched lines (reliably, in the
+        shared checkpoint folder) so that marts, tests and monitors reuse them
+        instead of re-running staging for every consumer.
 
         ``fallback_checkpoint_dir`` is used only when the session names none.
         """
         checkpoint_dir(self.spark, fallback_checkpoint_dir)
-        self.order_lines = self.order_lines.checkpoint(eager=True)
+        self.stg_orders = reliable_checkpoint(self.stg_orders)
+        self.stg_customers = reliable_checkpoint(self.stg_customers)
+        self.stg_products = reliable_checkpoint(self.stg_products)
+        self.order_lines = reliable_checkpoint(
+            enrich.enrich_order_lines(self.stg_orders, self.stg_customers, self.stg_products))
         self.revenue_lines = self.order_lines
         self.__dict__.pop("daily_revenue", None)
         self.__dict__.pop("customer_lifetime_value", None)

@@ -281,12 +281,12 @@ def orphan_causes(pipe: RetailPipeline) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicated grain keys in the six published relations."""
-    return unique_key_violations(RetailPipeline.from_folder(spark, folder).published())
+    return unique_key_violations(RetailPipeline.materialized(spark, folder).published())
 
 
 def check_not_null_columns(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of the twelve required columns that have any."""
-    return not_null_violations(RetailPipeline.from_folder(spark, folder).published())
+    return not_null_violations(RetailPipeline.materialized(spark, folder).published())
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,8 +318,12 @@ def check_no_future_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 
 def data_test_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 25 data tests in one table, each evaluated even when others fail."""
-    return test_report(RetailPipeline.from_folder(spark, folder))
+    """All 25 data tests in one table, each evaluated even when others fail.
+
+    The staged and enriched relations are checkpointed first, so the tests read
+    them instead of re-staging the raw orders once per test.
+    """
+    return test_report(RetailPipeline.materialized(spark, folder))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,16 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def reliable_checkpoint(df):
+    """Cut ``df``'s lineage into the checkpoint folder, computing it only once.
+
+    A reliable checkpoint re-runs the plan to write its files unless the rows
+    are cached, so they are cached for the duration of the write.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

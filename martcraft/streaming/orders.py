@@ -127,6 +127,7 @@ def run_order_stream(raw_stream: DataFrame, log_path: str, checkpoint: str,
     restarts).  Returns the streaming query handle after it has stopped.
     """
     spark = raw_stream.sparkSession
+    use_rocksdb_state(spark)
     log = StagedLineLog(spark, log_path)
     mart = DailyMartStore(spark, mart_path) if mart_path else None
     seen = []
@@ -148,6 +149,18 @@ def run_order_stream(raw_stream: DataFrame, log_path: str, checkpoint: str,
     return query
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk and
+    checkpointed incrementally) unless the session already chose a provider:
+    the best-copy state holds one row per order line and grows with the data."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(key, None):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def read_raw_order_stream(spark: SparkSession, landing: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Stream of raw order rows from Parquet files dropped into ``landing``."""
