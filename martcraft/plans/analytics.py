@@ -160,6 +160,24 @@ def clv_month_ends(order_lines: DataFrame, first_end=MONTH_END_FIRST,
         .alias("days_since_last_order"))
 
 
+# Recency bands of the activity segments, in days since the last order.
+ACTIVE_MAX_DAYS = 90
+LAPSING_MAX_DAYS = 180
+
+
+def activity_segments(month_end_history: DataFrame) -> DataFrame:
+    """Customers per month end and recency band: active (ordered within 90 days),
+    lapsing (91 to 180) or churned (more), with their lifetime revenue."""
+    days = F.col("days_since_last_order")
+    segment = (F.when(days <= ACTIVE_MAX_DAYS, F.lit("active"))
+               .when(days <= LAPSING_MAX_DAYS, F.lit("lapsing"))
+               .otherwise(F.lit("churned")))
+    out = month_end_history.withColumn("segment", segment).groupBy("month_end", "segment").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.round(F.sum("lifetime_revenue_usd"), 2).alias("lifetime_revenue_usd"))
+    return out
+
+
 # --------------------------------------------------------------------------- revenue views
 
 def revenue_by_current_country(order_lines: DataFrame) -> DataFrame:
@@ -331,6 +349,11 @@ def clv_month_end_history(spark: SparkSession, folder: str) -> DataFrame:
     return clv_month_ends(RetailPipeline.from_folder(spark, folder).order_lines)
 
 
+def customer_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, lapsing and churned customers at every month end."""
+    return activity_segments(clv_month_ends(RetailPipeline.from_folder(spark, folder).order_lines))
+
+
 def revenue_by_country_current(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly completed revenue by the customer's current country."""
     return revenue_by_current_country(RetailPipeline.from_folder(spark, folder).order_lines)

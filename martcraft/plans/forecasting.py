@@ -6,9 +6,10 @@
   outcome is fully observed; the model then scores every customer at the
   reporting date.  Features are one aggregation per customer, so the model
   scales with customers, not order lines.
-* ``expected_daily_volume``: a linear model of completed lines per day with a
-  weekday pattern and a trend, fitted on the daily counts (one row per day);
-  its fitted value is a sharper volume baseline than a trailing average.
+* ``expected_daily_volume``: a log-linear model of completed lines per day
+  from the weekday and the recent level (trailing 28-day average), fitted on
+  the daily counts (one row per day); its expectation is a sharper volume
+  baseline than the trailing average alone.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.functions.money import cents_to_usd
-from martcraft.plans.health import lines_per_day
+from martcraft.operators.calendar import trailing_window
+from martcraft.plans.health import TRAILING_DAYS, lines_per_day
 from martcraft.plans.marts import DEFAULT_AS_OF, attributable_lines
 from martcraft.plans.pipeline import RetailPipeline
 
@@ -93,45 +95,55 @@ def predict_customer_value(order_lines: DataFrame, stg_customers: DataFrame,
     return out
 
 
-def daily_volume_features(per_day: DataFrame, origin: dt.date) -> DataFrame:
-    return per_day.select(
-        "date_day", "order_lines",
-        (F.dayofweek("date_day") - 1).cast("double").alias("weekday"),
-        F.datediff("date_day", F.lit(origin).cast("date")).cast("double").alias("trend"))
+def daily_volume_features(per_day: DataFrame, days: DataFrame) -> DataFrame:
+    """Features of each day in ``days``: weekday and the recent level, the log of the
+    average count over the present days among the 28 before it."""
+    trailing = trailing_window(per_day, "date_day", 1, TRAILING_DAYS,
+                               [F.avg("order_lines").alias("trailing_avg")])
+    return (days.join(trailing, "date_day", "left")
+            .withColumn("weekday", (F.dayofweek("date_day") - 1).cast("double"))
+            .withColumn("level", F.log(F.col("trailing_avg"))))
 
 
 def volume_model() -> Pipeline:
     weekday = OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["weekday_vec", "trend"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["weekday_vec", "level"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0)
     return Pipeline(stages=[weekday, assembler, lr])
 
 
-def expected_volume(order_lines: DataFrame, forecast_days: int = FORECAST_DAYS) -> DataFrame:
-    """Fitted completed lines per day (weekday pattern and trend) plus a short forecast.
+def expected_volume(order_lines: DataFrame, forecast_days: int = FORECAST_DAYS,
+                    as_of: dt.date = DEFAULT_AS_OF, train_until: dt.date | None = None) -> DataFrame:
+    """Expected completed lines per day from the weekday and the recent level.
 
-    The model is fitted on every day with lines; days after the latest one are
-    forecast with ``order_lines`` NULL.
+    A log-linear model learns how a day's count relates to the average of the
+    present days among the 28 before it and to its weekday, fitted on the days
+    up to ``train_until`` (default ``as_of``; later days only hold lines from
+    misdated source clocks).  Every day with lines gets its expected count, and
+    the ``forecast_days`` days after ``as_of`` without lines are forecast with
+    ``order_lines`` NULL.  Days with no earlier day in their window have no
+    expectation.
     """
     per_day = lines_per_day(order_lines)
-    bounds = per_day.agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"))
-    first, last = bounds.first()
-    if first is None:
-        return per_day.select("date_day", F.col("order_lines").cast("long"),
-                              F.lit(None).cast("double").alias("expected_lines"),
-                              F.lit(None).cast("double").alias("ratio"))
-    train = daily_volume_features(per_day, first).withColumn(
-        "label", F.col("order_lines").cast("double"))
-    model = volume_model().fit(train)
+    train_until = train_until or as_of
     ahead = per_day.sparkSession.range(1, forecast_days + 1).select(
-        F.date_add(F.lit(last).cast("date"), F.col("id").cast("int")).alias("date_day"),
-        F.lit(None).cast("long").alias("order_lines"))
-    scored = model.transform(daily_volume_features(per_day.unionByName(ahead), first))
-    expected = F.greatest(F.col("prediction"), F.lit(0.0))
-    return scored.select(
-        "date_day", F.col("order_lines").cast("long").alias("order_lines"),
-        expected.alias("expected_lines"),
-        F.try_divide(F.col("order_lines").cast("double"), expected).alias("ratio"))
+        F.date_add(F.lit(as_of).cast("date"), F.col("id").cast("int")).alias("date_day"),
+        F.lit(None).cast("long").alias("order_lines")).join(per_day, "date_day", "left_anti")
+    features = daily_volume_features(per_day, per_day.unionByName(ahead))
+    train = (features.where((F.col("date_day") <= F.lit(train_until))
+                            & F.col("level").isNotNull() & F.col("order_lines").isNotNull())
+             .withColumn("label", F.log(F.col("order_lines").cast("double"))))
+    if train.limit(1).count() == 0:
+        return features.select("date_day", F.col("order_lines").cast("long"),
+                               F.lit(None).cast("double").alias("expected_lines"),
+                               F.lit(None).cast("double").alias("ratio"))
+    model = volume_model().fit(train)
+    scored = model.transform(features.where(F.col("level").isNotNull()))
+    expected = F.exp(F.col("prediction"))
+    fitted = scored.select("date_day", expected.alias("expected_lines"))
+    return features.join(fitted, "date_day", "left").select(
+        "date_day", F.col("order_lines").cast("long").alias("order_lines"), "expected_lines",
+        F.try_divide(F.col("order_lines").cast("double"), F.col("expected_lines")).alias("ratio"))
 
 
 def predicted_customer_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,4 +154,5 @@ def predicted_customer_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def expected_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Learned expected completed lines per day with weekday pattern and trend."""
-    return expected_volume(RetailPipeline.from_folder(spark, folder).order_lines)
+    pipe = RetailPipeline.from_folder(spark, folder)
+    return expected_volume(pipe.order_lines, as_of=pipe.as_of)

@@ -184,3 +184,15 @@ def test_checks_catch_defects(spark, pipe):
     assert future.count() > 0
     dup = pipe.stg_orders.unionByName(pipe.stg_orders.limit(1))
     assert quality.unique_key_violations({**pipe.published(), "stg_orders": dup}).count() == 1
+
+
+def test_activity_segments_by_hand(pipe):
+    history = analytics.clv_month_ends(pipe.order_lines)
+    expected = defaultdict(int)
+    for r in history.collect():
+        d = r.days_since_last_order
+        band = "active" if d <= 90 else "lapsing" if d <= 180 else "churned"
+        expected[(r.month_end, band)] += 1
+    got = {(r.month_end, r.segment): r.customers
+           for r in analytics.activity_segments(history).collect()}
+    assert got == dict(expected)
