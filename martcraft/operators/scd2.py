@@ -121,19 +121,23 @@ def interval_violations(history: DataFrame, key: str) -> DataFrame:
     ``multiple_open``: every open version of a key with more than one;
     ``reversed``: ``valid_to`` not after ``valid_from``;
     ``overlap``: a version starting before the previous one (by ``valid_from``)
-    ends, an open previous version never ending.
+    ends, an open previous version never ending.  The windows run once; each
+    version yields one row per problem it has.
     """
     per_key = Window.partitionBy(key)
     ordered = per_key.orderBy(VALID_FROM)
-    h = (history
-         .withColumn("_open_count", F.sum(F.when(F.col(VALID_TO).isNull(), 1).otherwise(0)).over(per_key))
-         .withColumn("_prev_to", F.lag(VALID_TO).over(ordered))
-         .withColumn("_has_prev", F.lag(F.lit(1)).over(ordered).isNotNull()))
-    multiple_open = h.where(F.col(VALID_TO).isNull() & (F.col("_open_count") > 1)) \
-        .select(key, F.lit("multiple_open").alias("problem"), VALID_FROM)
-    reversed_ = h.where(F.col(VALID_TO).isNotNull() & ~(F.col(VALID_TO) > F.col(VALID_FROM))) \
-        .select(key, F.lit("reversed").alias("problem"), VALID_FROM)
-    overlap = h.where(F.col("_has_prev")
-                      & (F.col("_prev_to").isNull() | (F.col(VALID_FROM) < F.col("_prev_to")))) \
-        .select(key, F.lit("overlap").alias("problem"), VALID_FROM)
-    return multiple_open.unionByName(reversed_).unionByName(overlap)
+    open_count = F.sum(F.when(F.col(VALID_TO).isNull(), 1).otherwise(0)).over(per_key)
+    prev_to = F.lag(VALID_TO).over(ordered)
+    has_prev = F.lag(F.lit(1)).over(ordered).isNotNull()
+    h = history.select(key, VALID_FROM, VALID_TO, open_count.alias("_open_count"),
+                       prev_to.alias("_prev_to"), has_prev.alias("_has_prev"))
+    problems = F.array(
+        F.when(F.col(VALID_TO).isNull() & (F.col("_open_count") > 1), F.lit("multiple_open")),
+        F.when(F.col(VALID_TO).isNotNull() & ~(F.col(VALID_TO) > F.col(VALID_FROM)),
+               F.lit("reversed")),
+        F.when(F.col("_has_prev") & (F.col("_prev_to").isNull()
+                                     | (F.col(VALID_FROM) < F.col("_prev_to"))),
+               F.lit("overlap")),
+    )
+    found = F.filter(problems, lambda p: p.isNotNull())
+    return h.select(key, F.explode(found).alias("problem"), VALID_FROM)
