@@ -12,7 +12,8 @@ Each micro-batch emits the lines whose best copy changed.  ``foreachBatch``
 records them in a change log, one folder per batch id, overwritten when a
 batch is replayed after a restart, and then recomputes the daily mart for the
 days those lines moved from or to.  The current staged lines are the latest
-change of every line, kept when valid.
+change of every line, kept when valid; the log is compacted into a base
+snapshot every few batches so that reads do not grow with its history.
 """
 
 from __future__ import annotations
@@ -30,35 +31,67 @@ EPOCH_COL = "batch_id"
 
 
 class StagedLineLog:
-    """Change log of best copies per order line, one folder per micro-batch."""
+    """Change log of best copies per order line, one folder per micro-batch.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Every ``compact_every`` batches the log is compacted into a base snapshot
+    (the latest change of every line), written as a new folder that counts only
+    once its ``_SUCCESS`` marker exists.  Readers take the newest complete base
+    plus the batches after it, so a read costs the state plus a few recent
+    batches rather than the whole history of changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/changes/{EPOCH_COL}={batch_id:012d}"
+
+    def _base_path(self, batch_id: int) -> str:
+        return f"{self.path}/base/upto={batch_id:012d}"
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Write (or, on replay, rewrite) one batch of changes and return it as stored."""
-        target = f"{self.path}/{EPOCH_COL}={batch_id:012d}"
-        changes.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-    def _epochs(self) -> list[int]:
+        target = self._batch_path(batch_id)
+        changes.withColumn(EPOCH_COL, F.lit(batch_id).cast("long")) \
+            .write.mode("overwrite").parquet(target)
+        stored = self.spark.read.parquet(target)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+        return stored
+
+    def _complete(self, folder: str, prefix: str) -> list[int]:
         out = []
-        for name in list_names(self.spark, self.path):
-            if name.startswith(f"{EPOCH_COL}=") and path_exists(
-                    self.spark, f"{self.path}/{name}/_SUCCESS"):
+        for name in list_names(self.spark, f"{self.path}/{folder}"):
+            if name.startswith(prefix) and path_exists(
+                    self.spark, f"{self.path}/{folder}/{name}/_SUCCESS"):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
     def latest(self, before_batch: int | None = None) -> DataFrame | None:
         """Latest change of every line, optionally from batches before ``before_batch``."""
-        epochs = [e for e in self._epochs() if before_batch is None or e < before_batch]
-        if not epochs:
+        bases = [b for b in self._complete("base", "upto=")
+                 if before_batch is None or b < before_batch]
+        base = bases[-1] if bases else None
+        epochs = [e for e in self._complete("changes", f"{EPOCH_COL}=")
+                  if (before_batch is None or e < before_batch) and (base is None or e > base)]
+        parts = [self.spark.read.parquet(self._batch_path(e)) for e in epochs]
+        if base is not None:
+            parts.insert(0, self.spark.read.parquet(self._base_path(base)))
+        if not parts:
             return None
-        paths = [f"{self.path}/{EPOCH_COL}={e:012d}" for e in epochs]
-        log = self.spark.read.option("basePath", self.path).parquet(*paths)
+        log = parts[0]
+        for part in parts[1:]:
+            log = log.unionByName(part)
         return keep_first(log, ["order_line_id"], [F.col(EPOCH_COL).desc()])
 
+    def compact(self, upto_batch: int) -> None:
+        """Write the latest change of every line up to ``upto_batch`` as a new base."""
+        latest = self.latest(before_batch=upto_batch + 1)
+        if latest is not None:
+            latest.write.mode("overwrite").parquet(self._base_path(upto_batch))
+
     def staged_lines(self) -> DataFrame:
         """The current staged order lines (valid best copies)."""
         latest = self.latest()
@@ -119,7 +152,7 @@ def apply_batch(batch: DataFrame, batch_id: int, log: StagedLineLog,
 
 def run_order_stream(raw_stream: DataFrame, log_path: str, checkpoint: str,
                      mart_path: str | None = None, available_now: bool = True,
-                     max_batches: int | None = None):
+                     max_batches: int | None = None, compact_every: int = 10):
     """Start (or resume from ``checkpoint``) the staging stream.
 
     With ``available_now`` it processes everything available and stops;
@@ -128,7 +161,7 @@ def run_order_stream(raw_stream: DataFrame, log_path: str, checkpoint: str,
     """
     spark = raw_stream.sparkSession
     use_rocksdb_state(spark)
-    log = StagedLineLog(spark, log_path)
+    log = StagedLineLog(spark, log_path, compact_every)
     mart = DailyMartStore(spark, mart_path) if mart_path else None
     seen = []
 
