@@ -9,6 +9,7 @@ than lines and a hot customer arrives pre-aggregated.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,21 +56,29 @@ def top_customers(clv: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
 
 
 def revenue_concentration(clv: DataFrame, shares=CONCENTRATION_SHARES) -> DataFrame:
-    """Share of attributable revenue earned by the top 1%, 10% and 50% of customers."""
+    """Share of attributable revenue earned by the top 1%, 10% and 50% of customers.
+
+    Customers are numbered by a distributed global ranking; the customer count
+    (one number) then fixes each slice, and a single aggregation sums them.
+    """
     spark = clv.sparkSession
     valued = clv.where(F.col("revenue_cents").isNotNull()).select("customer_id", "revenue_cents")
     positioned = global_positions(valued, [F.col("revenue_cents").desc(),
                                            F.col("customer_id").asc()])
-    totals = positioned.agg(F.count(F.lit(1)).alias("n"),
-                            F.sum("revenue_cents").alias("total_cents"))
-    share_rows = spark.createDataFrame([(float(s),) for s in shares], "top_share double")
-    wanted = (share_rows.crossJoin(totals).where(F.col("n") > 0)
-              .withColumn("customers", F.ceil(F.col("top_share") * F.col("n")).cast("long")))
-    # Each customer row meets the (at most three) share rows whose top slice holds it.
-    sums = (positioned.join(F.broadcast(wanted.select("top_share", "customers")),
-                            F.col("position") <= F.col("customers"))
-            .groupBy("top_share").agg(F.sum("revenue_cents").alias("top_cents")))
-    out = wanted.join(sums, "top_share", "left")
+    n = positioned.count()
+    schema = "top_share double, customers bigint, revenue_usd double, revenue_share double"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    sizes = {float(s): math.ceil(float(s) * n) for s in shares}
+    sums = positioned.agg(
+        F.sum("revenue_cents").alias("total_cents"),
+        *[F.sum(F.when(F.col("position") <= k, F.col("revenue_cents"))).alias(f"top_{i}")
+          for i, k in enumerate(sizes.values())])
+    rows = [F.struct(F.lit(s).alias("top_share"), F.lit(k).cast("long").alias("customers"),
+                     F.col(f"top_{i}").alias("top_cents"))
+            for i, (s, k) in enumerate(sizes.items())]
+    out = sums.select("total_cents", F.explode(F.array(*rows)).alias("r")).select("r.*",
+                                                                                   "total_cents")
     return out.select(
         "top_share", "customers", _revenue("top_cents").alias("revenue_usd"),
         F.try_divide(F.col("top_cents").cast("double"),

@@ -41,14 +41,9 @@ def lines_per_day(order_lines: DataFrame) -> DataFrame:
 
 
 def volume_metric(order_lines: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """Latest day's completed lines over the average of the present days before it."""
-    per_day = lines_per_day(order_lines)
-    latest = per_day.agg(F.max("date_day").alias("latest_day"))
-    d, last = F.col("date_day"), F.col("latest_day")
-    in_window = (d >= F.date_sub(last, days)) & (d <= F.date_sub(last, 1))
-    ratio = F.try_divide(F.sum(F.when(d == last, F.col("order_lines"))).cast("double"),
-                         F.avg(F.when(in_window, F.col("order_lines"))))
-    return metric_row(per_day.crossJoin(latest), ratio,
+    """Latest day's completed lines over the average of the present days before it:
+    the per-day volume check read at the greatest day (one row even when empty)."""
+    return metric_row(daily_volume(order_lines, days), F.max_by("ratio", "date_day"),
                       F.lit(f"latest day vs trailing {days}-day avg order-line count"))
 
 

@@ -107,9 +107,12 @@ def negative_revenue(daily: DataFrame, clv: DataFrame) -> DataFrame:
 
 def reconciliation_gap(order_lines: DataFrame, tolerance_cents: int = 1) -> DataFrame:
     """One row when the daily mart total and the completed-line total differ by a cent or more."""
-    mart = daily_revenue_cents(order_lines).agg(F.sum("revenue_cents").alias("mart_cents"))
-    lines = completed_lines(order_lines).agg(F.sum("line_revenue_cents").alias("lines_cents"))
-    both = mart.crossJoin(lines)
+    mart = daily_revenue_cents(order_lines).select(
+        F.col("revenue_cents").alias("mart_cents"), F.lit(None).cast("long").alias("lines_cents"))
+    lines = completed_lines(order_lines).select(
+        F.lit(None).cast("long").alias("mart_cents"), F.col("line_revenue_cents").alias("lines_cents"))
+    both = mart.unionByName(lines).agg(F.sum("mart_cents").alias("mart_cents"),
+                                       F.sum("lines_cents").alias("lines_cents"))
     return both.where(checks.gap_at_least(F.col("mart_cents"), F.col("lines_cents"),
                                           F.lit(tolerance_cents))) \
         .select(cents_to_usd("mart_cents").alias("mart_revenue"),
@@ -213,10 +216,14 @@ def raw_issue_profile(pipe: RetailPipeline) -> DataFrame:
         (F.count(F.lit(1)) - F.countDistinct("product_id")).alias("duplicate_product_skus"),
         count_if(is_blank("category")).alias("products_missing_category"))
     current = staging.clean_customer_rows(staging.current_crm_rows(pipe.raw_customers))
-    dropped = staging.merged_away_accounts(current).agg(
-        F.count(F.lit(1)).alias("duplicate_customer_emails"))
-    customers = current.agg(F.count(F.lit(1)).alias("raw_customers"),
-                            count_if(F.col("email").isNull()).alias("customers_missing_email"))
+    dropped = staging.merged_away_accounts(current).select(
+        F.lit(0).alias("_current"), F.lit(1).alias("_dropped"), F.lit(False).alias("_no_email"))
+    accounts = current.select(F.lit(1).alias("_current"), F.lit(0).alias("_dropped"),
+                              F.col("email").isNull().alias("_no_email"))
+    customers = accounts.unionByName(dropped).agg(
+        F.sum("_current").alias("raw_customers"),
+        count_if(F.col("_no_email")).alias("customers_missing_email"),
+        F.sum("_dropped").alias("duplicate_customer_emails"))
     per_line = pipe.raw_orders.groupBy("order_line_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(F.coalesce(F.col("quantity").try_cast("int") < 0, F.lit(False))).alias("neg"),
@@ -230,7 +237,8 @@ def raw_issue_profile(pipe: RetailPipeline) -> DataFrame:
         count_if(F.col("no_customer")).alias("orphan_order_lines_no_customer"))
     return (_stack(products, ["raw_products", "duplicate_product_skus",
                               "products_missing_category"])
-            .unionByName(_stack(customers.crossJoin(dropped),
+            .unionByName(_stack(customers.fillna(0, ["raw_customers",
+                                                     "duplicate_customer_emails"]),
                                 ["raw_customers", "customers_missing_email",
                                  "duplicate_customer_emails"]))
             .unionByName(_stack(orders.fillna(0, ["raw_order_lines", "duplicate_order_lines"]),

@@ -146,7 +146,7 @@ def apply_batch(batch: DataFrame, batch_id: int, log: StagedLineLog,
     present = {r["date_day"] for r in rollup.select("date_day").collect()}
     if present:
         mart.write_days(rollup)
-    mart.remove_days([d for d in touched if d not in present])
+    mart.empty_days([d for d in touched if d not in present])
     rollup.unpersist()
 
 
