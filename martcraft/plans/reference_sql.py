@@ -20,11 +20,25 @@ RELATIONS = {
     "stg_products": ("stage_products", ()),
     "raw_parsed": ("parse_raw_orders", ()),
     "ranked_orders": ("ranked_order_rows", ("raw_parsed",)),
+    "customer_history": ("customer_history", ()),
     "int_order_lines": ("enrich_order_lines", ("stg_orders", "stg_customers", "stg_products")),
     "completed_lines": ("completed_lines", ("int_order_lines",)),
     "mart_daily_revenue": ("daily_revenue_mart", ("int_order_lines",)),
     "mart_customer_lifetime_value": ("customer_lifetime_value_mart",
                                      ("int_order_lines", "stg_customers")),
+    "clv_history": ("clv_month_end_history", ("completed_lines",)),
+    "chk_unique": ("check_unique_keys", ("stg_orders", "stg_customers", "stg_products",
+                                         "int_order_lines", "mart_daily_revenue",
+                                         "mart_customer_lifetime_value")),
+    "chk_not_null": ("check_not_null_all", ("stg_orders", "stg_customers", "stg_products",
+                                            "int_order_lines", "mart_daily_revenue",
+                                            "mart_customer_lifetime_value")),
+    "chk_relationships": ("check_relationships", ("stg_orders", "stg_customers", "stg_products")),
+    "chk_accepted": ("check_accepted_values", ("stg_orders",)),
+    "chk_negative": ("check_no_negative_revenue", ("mart_daily_revenue",
+                                                   "mart_customer_lifetime_value")),
+    "chk_reconciles": ("check_revenue_reconciles", ("mart_daily_revenue", "completed_lines")),
+    "chk_future": ("check_no_future_orders", ("int_order_lines",)),
 }
 
 # Relations each query statement reads besides the raw tables.
@@ -42,8 +56,7 @@ QUERIES = {
     "check_no_negative_revenue": ("mart_daily_revenue", "mart_customer_lifetime_value"),
     "check_unique_keys": ("stg_orders", "stg_customers", "stg_products", "int_order_lines",
                           "mart_daily_revenue", "mart_customer_lifetime_value"),
-    "check_not_null_columns": ("stg_orders", "stg_customers", "stg_products", "int_order_lines",
-                               "mart_daily_revenue", "mart_customer_lifetime_value"),
+    "check_not_null_columns": ("chk_not_null",),
     "status_mix_by_day": ("int_order_lines",),
     "currency_mix_by_day": ("stg_orders", "int_order_lines"),
     "revenue_by_country_current": ("completed_lines",),
@@ -75,6 +88,20 @@ QUERIES = {
     "rejected_order_lines": ("ranked_orders",),
     "raw_issue_profile": ("raw_parsed",),
     "revenue_as_known_on": ("ranked_orders",),
+    "customer_history_snapshot": ("customer_history",),
+    "customers_as_of_instant": ("customer_history",),
+    "customer_at_order_time": ("stg_orders", "customer_history"),
+    "customer_country_changes": ("customer_history",),
+    "check_history_intervals": ("customer_history",),
+    "history_current_drift": ("customer_history", "stg_customers"),
+    "revenue_by_country_point_in_time": ("completed_lines", "stg_orders", "customer_history"),
+    "data_test_report": ("chk_unique", "chk_not_null", "chk_relationships", "chk_accepted",
+                         "chk_negative", "chk_reconciles", "chk_future"),
+    "customer_activity_segments": ("clv_history",),
+    "revenue_restatements": ("ranked_orders", "mart_daily_revenue"),
+    "raw_orders_as_read": (),
+    "raw_customers_as_read": (),
+    "raw_products_as_read": (),
 }
 
 
