@@ -19,7 +19,7 @@ from martcraft.operators.calendar import month_start, months_between_starts, tra
 from martcraft.operators.ranking import global_positions
 from martcraft.operators.rollups import count_if, distinct_with_nulls
 from martcraft.plans.marts import attributable_lines, completed_lines, daily_revenue_cents
-from martcraft.plans.pipeline import RetailPipeline, ensure_checkpoints
+from martcraft.plans.retail import RetailPipeline, ensure_checkpoints
 
 TOP_CUSTOMERS = 100
 TOP_PRODUCTS = 20

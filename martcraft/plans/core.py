@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcraft import schemas
 from martcraft.plans.marts import DEFAULT_AS_OF
-from martcraft.plans.pipeline import RetailPipeline, workspace
+from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.sources.tables import overwrite_table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from martcraft import schemas
-from martcraft.plans.pipeline import RetailPipeline, workspace
+from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.sources.extracts import export_csv, read_csv_extract
 
 DAILY_REVENUE_SCHEMA = T.StructType([

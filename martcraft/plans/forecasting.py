@@ -26,7 +26,7 @@ from martcraft.functions.money import cents_to_usd
 from martcraft.operators.calendar import trailing_window
 from martcraft.plans.health import TRAILING_DAYS, lines_per_day
 from martcraft.plans.marts import DEFAULT_AS_OF, attributable_lines
-from martcraft.plans.pipeline import RetailPipeline
+from martcraft.plans.retail import RetailPipeline
 
 HORIZON_DAYS = 90
 FEATURES = ("recency_days", "tenure_days", "orders", "revenue", "avg_order_value",

@@ -13,7 +13,7 @@ from martcraft.operators.calendar import trailing_window
 from martcraft.operators.monitors import HealthCheck, judge, metric_row
 from martcraft.operators.rollups import conditional_rate, count_if
 from martcraft.plans.marts import DEFAULT_AS_OF, completed_lines
-from martcraft.plans.pipeline import RetailPipeline, workspace
+from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.schemas import HEALTH_LOG_SCHEMA
 from martcraft.sources.tables import append_table
 

@@ -28,7 +28,7 @@ from martcraft.operators.scd2 import (VALID_FROM, VALID_TO, empty_history, fold_
                                       versions_from_states)
 from martcraft.plans import staging
 from martcraft.plans.marts import attributable_lines
-from martcraft.plans.pipeline import RetailPipeline, workspace
+from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.functions.money import cents_to_usd
 from martcraft.operators.calendar import month_start
 from martcraft.sources.tables import VersionedTable, read_text_file, write_text_file

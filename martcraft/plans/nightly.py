@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martcraft.plans.health import run_health_checks
 from martcraft.plans.history import build_history
 from martcraft.plans.marts import DEFAULT_AS_OF
-from martcraft.plans.pipeline import RetailPipeline, workspace
+from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.plans.quality import test_report
 from martcraft.sources.tables import overwrite_table
 

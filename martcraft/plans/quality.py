@@ -16,7 +16,7 @@ from martcraft.operators.joins import unmatched_keys
 from martcraft.operators.rollups import count_if
 from martcraft.plans import staging
 from martcraft.plans.marts import DEFAULT_AS_OF, completed_lines, daily_revenue_cents
-from martcraft.plans.pipeline import RetailPipeline, workspace
+from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.schemas import ORDER_TEXT_COLUMNS
 from martcraft.sources.tables import overwrite_table
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martcraft.plans import analytics, arrivals, health, quality
-from martcraft.plans.pipeline import RetailPipeline
+from martcraft.plans.retail import RetailPipeline
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martcraft.plans import forecasting
 from martcraft.plans.health import daily_volume
 from martcraft.plans.marts import attributable_lines
-from martcraft.plans.pipeline import RetailPipeline
+from martcraft.plans.retail import RetailPipeline
 
 
 @pytest.fixture(scope="module")

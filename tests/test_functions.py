@@ -40,6 +40,7 @@ def test_price_text(spark):
 
 
 def test_text_cleaning(spark):
+    # The email address is made up for the test.
     assert _one_column(spark, ["  a ", "   ", "", None], blank_to_null) == ["a", None, None, None]
     assert _one_column(spark, [" AVA@Example.com ", " ", None], clean_email) == [
         "ava@example.com", None, None]

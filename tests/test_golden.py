@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import raw_customers, raw_orders, raw_products
 from martcraft.plans import health, quality
-from martcraft.plans.pipeline import RetailPipeline
+from martcraft.plans.retail import RetailPipeline
 
 AS_OF = dt.date(2025, 1, 5)
 

@@ -101,7 +101,7 @@ def test_stored_history_rerun_keeps_version(spark, sf0001, tmp_path):
 
 
 def test_customer_at_order_time_matches_scan(spark, sf0001):
-    from martcraft.plans.pipeline import RetailPipeline
+    from martcraft.plans.retail import RetailPipeline
     pipe = RetailPipeline.from_folder(spark, sf0001)
     h = history.snapshot_history(pipe.raw_customers)
     got = {r.order_line_id: (r.valid_from, r.country_at_order)

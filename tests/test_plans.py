@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from martcraft.plans import arrivals
-from martcraft.plans.pipeline import RetailPipeline
+from martcraft.plans.retail import RetailPipeline
 
 
 def _plan(df) -> str:
