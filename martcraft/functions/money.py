@@ -76,8 +76,3 @@ def divide_cents(cents: str | Column, n: str | Column) -> Column:
 def sum_cents(cents: str | Column) -> Column:
     """Sum of cents, NULLs ignored, NULL when every value is NULL."""
     return F.sum(col(cents))
-
-
-def exact_div_double(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, NULL when the divisor is NULL or zero."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

@@ -21,10 +21,6 @@ def duplicated_values(df: DataFrame, column: str) -> DataFrame:
             .where(F.col("n") > 1))
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNull())
-
-
 def unexpected_values(df: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """``(value, n)`` for non-NULL values outside ``accepted`` (exact comparison)."""
     return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(accepted)))

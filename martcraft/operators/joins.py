@@ -5,8 +5,6 @@ forced into a broadcast.  The plan is a shuffle join that adaptive execution
 turns into a broadcast when the dimension's measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and whose skewed partitions (a hot
 customer or product) it splits, replicating the matching dimension rows.
-``broadcast_if_small`` is for callers that know a dimension is bounded: it
-checks the row count before hinting.
 """
 
 from __future__ import annotations
@@ -39,17 +37,6 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str
     return joined
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Hint a broadcast only when ``dim`` is proven to have at most ``max_rows`` rows.
-
-    Counting runs a job, so use it for dimensions that are cached or cheap.
-    """
-    n = dim.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(dim), True
-    return dim, False
-
-
 def unmatched_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row (an anti-join)."""
     parents = parent.select(F.col(parent_key).alias("_parent_key")).distinct()

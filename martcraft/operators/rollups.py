@@ -28,14 +28,6 @@ def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column], cents: str =
     )
 
 
-def with_money(df: DataFrame, cents_cols: dict[str, str]) -> DataFrame:
-    """Replace whole-cent columns by their ``double`` amounts under new names."""
-    out = df
-    for cents_col, name in cents_cols.items():
-        out = out.withColumn(name, cents_to_usd(cents_col))
-    return out
-
-
 def average_order_value(revenue_cents: str, orders: str) -> Column:
     """Revenue per order in USD, rounded to cents half away from zero."""
     return cents_to_usd(divide_cents(revenue_cents, orders))

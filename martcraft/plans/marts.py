@@ -77,7 +77,3 @@ def customer_lifetime_value(order_lines: DataFrame, stg_customers: DataFrame,
         "days_since_last_order",
         "revenue_cents",
     )
-
-
-def published_clv(clv: DataFrame) -> DataFrame:
-    return clv.select(*schemas.CLV_COLUMNS)

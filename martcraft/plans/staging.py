@@ -20,7 +20,8 @@ from martcraft.functions.parsing import parse_event_time, parse_iso_date, parse_
 from martcraft.functions.text import blank_to_null, clean_email, fill_default, trimmed_lower, \
     trimmed_upper
 from martcraft.operators.dedupe import RANK_COL, asc_nulls_last, ascending_key, \
-    descending_time_key, keep_first, merge_on_match_key, priority_struct, rank_within_key
+    descending_time_key, keep_first, keep_highest, keep_latest, merge_on_match_key, \
+    priority_struct, rank_within_key
 
 # Accepted codes of the published order lines.
 ACCEPTED_CURRENCIES = ("USD", "EUR", "GBP")
@@ -97,7 +98,7 @@ def with_published_prices(df: DataFrame) -> DataFrame:
 
 def newest_copies(cleaned: DataFrame) -> DataFrame:
     """The surviving copy of every order line, valid or not."""
-    return keep_first(cleaned, ["order_line_id"], newest_copy_order())
+    return keep_latest(cleaned, "order_line_id", "created_at", ORDER_TIE_COLUMNS)
 
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def product_priority() -> list[Column]:
 def stage_products(raw_products: DataFrame) -> DataFrame:
     """One row per product_id: the highest-priced row, cleaned."""
     priced = raw_products.withColumn("price_exact", parse_product_price())
-    best = keep_first(priced, ["product_id"], product_priority())
+    best = keep_highest(priced, "product_id", "price_exact", PRODUCT_RAW_ORDER)
     return best.select(
         F.col("product_id"),
         blank_to_null("sku").alias("sku"),

@@ -7,9 +7,6 @@ that results depend on to a session someone else created.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings that change results, so every session must carry them.
@@ -93,28 +90,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return path
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def reliable_checkpoint(df):
     """Cut ``df``'s lineage into the checkpoint folder, computing it only once.
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 VERSION_DIR = re.compile(r"^v=(\d{8})$")
 
@@ -79,12 +78,6 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 class VersionedTable:
     """A table whose every write is a new version folder ``v=00000001``, ..."""
 
@@ -126,6 +119,3 @@ class VersionedTable:
         path = self.version_path(version)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
-
-    def manifest_path(self, name: str) -> str:
-        return f"{self.root}/_{name}"
