@@ -141,9 +141,13 @@ class CustomerHistoryStore:
 
 
 def extract_fingerprint(raw_customers: DataFrame) -> list[str]:
-    """Delivered extracts with their row counts (one small row per extract)."""
-    rows = raw_customers.groupBy("extract_date").count().collect()
-    return sorted(f"{r['extract_date']}:{r['count']}" for r in rows)
+    """Delivered extracts with their row count and an order-free content hash
+    (one small row per extract), so a changed or re-delivered extract is seen."""
+    content = F.xxhash64(*[F.col(c) for c in raw_customers.columns])
+    rows = raw_customers.groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(content.cast("decimal(38,0)")).cast("string").alias("h")).collect()
+    return sorted(f"{r['extract_date']}:{r['n']}:{r['h']}" for r in rows)
 
 
 def build_history(spark: SparkSession, raw_customers: DataFrame, root: str) -> DataFrame:
