@@ -84,7 +84,7 @@ def run_health_checks(pipe: RetailPipeline, log_path: str, checked_at: dt.dateti
     earlier log rows are left untouched.  With ``raise_on_failure`` a failing
     check raises ``HealthCheckFailed`` after the rows are logged.
     """
-    checked_at = checked_at or dt.datetime.now().replace(microsecond=0)
+    checked_at = checked_at or dt.datetime.now()
     verdicts = judge(health_checks(pipe), checked_at).select(
         *[F.col(f.name).cast(f.dataType) for f in HEALTH_LOG_SCHEMA.fields])
     log = append_table(verdicts, log_path)

@@ -97,11 +97,13 @@ class RetailPipeline:
         ``fallback_checkpoint_dir`` is used only when the session names none.
         """
         checkpoint_dir(self.spark, fallback_checkpoint_dir)
-        self.stg_orders = reliable_checkpoint(self.stg_orders)
         self.stg_customers = reliable_checkpoint(self.stg_customers)
         self.stg_products = reliable_checkpoint(self.stg_products)
         self.order_lines = reliable_checkpoint(
             enrich.enrich_order_lines(self.stg_orders, self.stg_customers, self.stg_products))
+        # The enriched lines carry every staged column, so the staged lines are a
+        # projection of the checkpoint rather than a second copy of the same rows.
+        self.stg_orders = staging.with_published_prices(self.order_lines)
         self.revenue_lines = self.order_lines
         self.__dict__.pop("daily_revenue", None)
         self.__dict__.pop("customer_lifetime_value", None)
