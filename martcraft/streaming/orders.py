@@ -2,18 +2,21 @@
 
 The stream keeps, per ``order_line_id``, the best copy seen so far (latest
 event time, then the smallest row) as a streaming aggregation: ``min`` over
-the copy-priority struct.  Spark holds that state in its fault-tolerant state
-store, so copies may arrive in any order and batching: an older or equal copy
-that arrives late never wins, and a newer one replaces the line even when it
-makes it invalid.  There is no watermark, because rows for any past day must
-still be accepted; the state therefore holds one small row per line.
+the copy-priority struct, next to the set of days any copy of the line was
+dated.  Spark holds that state in its fault-tolerant state store, so copies
+may arrive in any order and batching: an older or equal copy that arrives late
+never wins, and a newer one replaces the line even when it makes it invalid.
+There is no watermark, because rows for any past day must still be accepted;
+the state therefore holds one small row per line.
 
 Each micro-batch emits the lines whose best copy changed.  ``foreachBatch``
-records them in a change log, one folder per batch id, overwritten when a
-batch is replayed after a restart, and then recomputes the daily mart for the
-days those lines moved from or to.  The current staged lines are the latest
-change of every line, kept when valid; the log is compacted into a base
-snapshot every few batches so that reads do not grow with its history.
+writes them to a change log partitioned by batch id and order day, together
+with a tombstone on every other day a copy of the line was dated (the days it
+may have been counted on before).  A replayed batch rewrites its own folder.
+The latest row of a line within one day's partitions therefore tells whether
+the line currently counts on that day, so restating the mart reads only the
+days the batch touched.  Every few batches the log is compacted into a base
+snapshot, so reads never grow with the history of changes.
 """
 
 from __future__ import annotations
@@ -30,14 +33,18 @@ from martcraft.sources.tables import list_names, path_exists
 EPOCH_COL = "batch_id"
 
 
+TOMBSTONE = "tombstone"
+DAY = "order_date"
+
+
 class StagedLineLog:
-    """Change log of best copies per order line, one folder per micro-batch.
+    """Day-partitioned change log of best copies per order line.
 
-    Every ``compact_every`` batches the log is compacted into a base snapshot
-    (the latest change of every line), written as a new folder that counts only
-    once its ``_SUCCESS`` marker exists.  Readers take the newest complete base
-    plus the batches after it, so a read costs the state plus a few recent
-    batches rather than the whole history of changes.
+    ``changes/batch_id=N/order_date=D`` holds batch N's new best copies dated D
+    and its tombstones for D.  Every ``compact_every`` batches the current
+    lines are written as ``base/upto=N/order_date=D``; a base counts once its
+    ``_SUCCESS`` marker exists.  Readers take the newest complete base plus the
+    batches after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
@@ -51,16 +58,6 @@ class StagedLineLog:
     def _base_path(self, batch_id: int) -> str:
         return f"{self.path}/base/upto={batch_id:012d}"
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Write (or, on replay, rewrite) one batch of changes and return it as stored."""
-        target = self._batch_path(batch_id)
-        changes.withColumn(EPOCH_COL, F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(target)
-        stored = self.spark.read.parquet(target)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-        return stored
-
     def _complete(self, folder: str, prefix: str) -> list[int]:
         out = []
         for name in list_names(self.spark, f"{self.path}/{folder}"):
@@ -69,32 +66,79 @@ class StagedLineLog:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
-    def latest(self, before_batch: int | None = None) -> DataFrame | None:
-        """Latest change of every line, optionally from batches before ``before_batch``."""
-        bases = [b for b in self._complete("base", "upto=")
-                 if before_batch is None or b < before_batch]
+    def write_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Write (or, on replay, rewrite) one batch: new best copies on their day and
+        tombstones on the line's other copy days.  Returns the rows as stored."""
+        current = (changes.withColumn(DAY, F.col("created_at").cast("date"))
+                   .withColumn(TOMBSTONE, F.lit(False)))
+        others = F.array_except(F.col("copy_days"), F.array(F.col(DAY)))
+        tombstones = current.select(
+            "order_line_id", F.explode(F.coalesce(others, F.col("copy_days"))).alias(DAY),
+            F.lit(True).alias(TOMBSTONE))
+        rows = (current.drop("copy_days")
+                .unionByName(tombstones, allowMissingColumns=True)
+                .withColumn(EPOCH_COL, F.lit(batch_id).cast("long")))
+        target = self._batch_path(batch_id)
+        rows.write.mode("overwrite").partitionBy(DAY).parquet(target)
+        stored = self.spark.read.parquet(target)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+        return stored
+
+    def _sources(self, days=None) -> list[str]:
+        """Folders to read: the newest base and the later batches, optionally
+        restricted to the partitions of ``days``."""
+        bases = self._complete("base", "upto=")
         base = bases[-1] if bases else None
-        epochs = [e for e in self._complete("changes", f"{EPOCH_COL}=")
-                  if (before_batch is None or e < before_batch) and (base is None or e > base)]
-        parts = [self.spark.read.parquet(self._batch_path(e)) for e in epochs]
-        if base is not None:
-            parts.insert(0, self.spark.read.parquet(self._base_path(base)))
-        if not parts:
+        roots = ([self._base_path(base)] if base is not None else []) + [
+            self._batch_path(e) for e in self._complete("changes", f"{EPOCH_COL}=")
+            if base is None or e > base]
+        if days is None:
+            return roots
+        wanted = {f"{DAY}={d.isoformat()}" for d in days}
+        return [f"{root}/{name}" for root in roots for name in list_names(self.spark, root)
+                if name in wanted]
+
+    def _read(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
             return None
-        log = parts[0]
+        parts = []
+        for path in paths:
+            base = path.split(f"/{DAY}=")[0]
+            part = self.spark.read.option("basePath", base).parquet(path)
+            parts.append(part.withColumn(DAY, F.col(DAY).cast("date")))
+        out = parts[0]
         for part in parts[1:]:
-            log = log.unionByName(part)
-        return keep_first(log, ["order_line_id"], [F.col(EPOCH_COL).desc()])
+            out = out.unionByName(part, allowMissingColumns=True)
+        return out
+
+    def current(self) -> DataFrame | None:
+        """The latest best copy of every line (valid or not)."""
+        rows = self._read(self._sources())
+        if rows is None:
+            return None
+        live = rows.where(~F.col(TOMBSTONE))
+        return keep_first(live, ["order_line_id"], [F.col(EPOCH_COL).desc()])
+
+    def current_on(self, days) -> DataFrame | None:
+        """Lines whose latest change places them on one of ``days``: per day, the
+        newest row of each line, kept when it is not a tombstone."""
+        rows = self._read(self._sources(days))
+        if rows is None:
+            return None
+        newest = keep_first(rows, ["order_line_id", DAY], [F.col(EPOCH_COL).desc()])
+        return newest.where(~F.col(TOMBSTONE))
 
     def compact(self, upto_batch: int) -> None:
-        """Write the latest change of every line up to ``upto_batch`` as a new base."""
-        latest = self.latest(before_batch=upto_batch + 1)
+        """Write the current lines, on their day, as a new base."""
+        latest = self.current()
         if latest is not None:
-            latest.write.mode("overwrite").parquet(self._base_path(upto_batch))
+            (latest.write.mode("overwrite").partitionBy(DAY)
+             .parquet(self._base_path(upto_batch)))
 
     def staged_lines(self) -> DataFrame:
         """The current staged order lines (valid best copies)."""
-        latest = self.latest()
+        latest = self.current()
         if latest is None:
             return self.spark.createDataFrame([], _staged_schema(self.spark))
         return staging.with_published_prices(latest.where(staging.is_valid_line())) \
@@ -107,42 +151,30 @@ def _staged_schema(spark: SparkSession):
 
 
 def best_copies(raw_stream: DataFrame) -> DataFrame:
-    """Streaming best copy per order line (state: one row per line)."""
+    """Streaming best copy per order line and the days its copies were dated
+    (state: one row per line)."""
     cleaned = staging.clean_order_rows(raw_stream)
     return (cleaned.groupBy("order_line_id")
-            .agg(F.min(staging.copy_priority()).alias("best"))
-            .select("order_line_id", "best.row.*"))
-
-
-def _days_of(lines: DataFrame) -> DataFrame:
-    return lines.select(F.col("created_at").cast("date").alias("order_date")) \
-        .where(F.col("order_date").isNotNull())
+            .agg(F.min(staging.copy_priority()).alias("best"),
+                 F.collect_set(F.col("created_at").cast("date")).alias("copy_days"))
+            .select("order_line_id", "best.row.*", "copy_days"))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, log: StagedLineLog,
                 mart: DailyMartStore | None) -> None:
-    """Record changed lines and restate the mart days they left or entered.
-
-    The batch is written once and then read back from the log, so the
-    streaming aggregation behind it is not evaluated twice.
-    """
-    previous = log.latest(before_batch=batch_id)
-    changed = log.write_batch(batch, batch_id)
+    """Record changed lines and restate the mart days they may have left or entered."""
+    stored = log.write_batch(batch, batch_id)
     if mart is None:
         return
-    days = _days_of(changed)
-    if previous is not None:
-        days = days.unionByName(_days_of(previous.join(
-            changed.select("order_line_id"), "order_line_id", "left_semi")))
-    # One row per calendar day touched by this batch: a small list.
-    touched = [r["order_date"] for r in days.distinct().collect()]
+    # The days of one batch's changes and tombstones: at most one row per day.
+    touched = [r[DAY] for r in stored.select(DAY).where(F.col(DAY).isNotNull())
+               .distinct().collect()]
     if not touched:
         return
-    valid = log.latest().where(staging.is_valid_line())
-    lines = enrich.revenue_lines(staging.with_published_prices(valid))
-    touched_df = batch.sparkSession.createDataFrame([(d,) for d in touched], "order_date date")
-    rollup = marts.daily_revenue_cents(
-        lines.join(F.broadcast(touched_df), "order_date", "left_semi")).persist()
+    lines = log.current_on(touched)
+    valid = lines.where(staging.is_valid_line())
+    revenue = enrich.revenue_lines(staging.with_published_prices(valid.drop(DAY)))
+    rollup = marts.daily_revenue_cents(revenue).persist()
     present = {r["date_day"] for r in rollup.select("date_day").collect()}
     if present:
         mart.write_days(rollup)
