@@ -75,46 +75,43 @@ class StagedLineLog:
         tombstones = current.select(
             "order_line_id", F.explode(F.coalesce(others, F.col("copy_days"))).alias(DAY),
             F.lit(True).alias(TOMBSTONE))
-        rows = (current.drop("copy_days")
-                .unionByName(tombstones, allowMissingColumns=True)
-                .withColumn(EPOCH_COL, F.lit(batch_id).cast("long")))
+        rows = current.drop("copy_days").unionByName(tombstones, allowMissingColumns=True)
         target = self._batch_path(batch_id)
-        rows.write.mode("overwrite").partitionBy(DAY).parquet(target)
+        # One task per day writes that day's file, instead of every task writing
+        # a small file into every day folder.
+        rows.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(target)
         stored = self.spark.read.parquet(target)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
         return stored
 
-    def _sources(self, days=None) -> list[str]:
-        """Folders to read: the newest base and the later batches, optionally
-        restricted to the partitions of ``days``."""
+    def _rows(self, days=None) -> DataFrame | None:
+        """Rows of the newest base and of the batches after it (each carrying its
+        ``batch_id``), restricted to ``days`` by partition pruning when given."""
         bases = self._complete("base", "upto=")
         base = bases[-1] if bases else None
-        roots = ([self._base_path(base)] if base is not None else []) + [
-            self._batch_path(e) for e in self._complete("changes", f"{EPOCH_COL}=")
-            if base is None or e > base]
-        if days is None:
-            return roots
-        wanted = {f"{DAY}={d.isoformat()}" for d in days}
-        return [f"{root}/{name}" for root in roots for name in list_names(self.spark, root)
-                if name in wanted]
-
-    def _read(self, paths: list[str]) -> DataFrame | None:
-        if not paths:
-            return None
+        batches = [e for e in self._complete("changes", f"{EPOCH_COL}=")
+                   if base is None or e > base]
         parts = []
-        for path in paths:
-            base = path.split(f"/{DAY}=")[0]
-            part = self.spark.read.option("basePath", base).parquet(path)
-            parts.append(part.withColumn(DAY, F.col(DAY).cast("date")))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part, allowMissingColumns=True)
+        if base is not None:
+            parts.append(self.spark.read.parquet(self._base_path(base)))
+        if batches:
+            parts.append(self.spark.read.option("basePath", f"{self.path}/changes")
+                         .parquet(*[self._batch_path(e) for e in batches]))
+        if not parts:
+            return None
+        out = None
+        for part in parts:
+            part = part.withColumn(DAY, F.col(DAY).cast("date")) \
+                .withColumn(EPOCH_COL, F.col(EPOCH_COL).cast("long"))
+            if days is not None:
+                part = part.where(F.col(DAY).isin(list(days)))
+            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
         return out
 
     def current(self) -> DataFrame | None:
         """The latest best copy of every line (valid or not)."""
-        rows = self._read(self._sources())
+        rows = self._rows()
         if rows is None:
             return None
         live = rows.where(~F.col(TOMBSTONE))
@@ -123,7 +120,7 @@ class StagedLineLog:
     def current_on(self, days) -> DataFrame | None:
         """Lines whose latest change places them on one of ``days``: per day, the
         newest row of each line, kept when it is not a tombstone."""
-        rows = self._read(self._sources(days))
+        rows = self._rows(days)
         if rows is None:
             return None
         newest = keep_first(rows, ["order_line_id", DAY], [F.col(EPOCH_COL).desc()])
@@ -133,7 +130,7 @@ class StagedLineLog:
         """Write the current lines, on their day, as a new base."""
         latest = self.current()
         if latest is not None:
-            (latest.write.mode("overwrite").partitionBy(DAY)
+            (latest.repartition(DAY).write.mode("overwrite").partitionBy(DAY)
              .parquet(self._base_path(upto_batch)))
 
     def staged_lines(self) -> DataFrame:
