@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martcraft.session import reliable_checkpoint
+from martcraft.session import stored
 
 PARTITION_COL = "_sorted_partition"
 
@@ -25,7 +25,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
     """Add a 1-based position under ``order`` (which must be a total order)."""
     sorted_rows = df.orderBy(*order).withColumn(PARTITION_COL, F.spark_partition_id())
     if checkpoint:
-        sorted_rows = reliable_checkpoint(sorted_rows)
+        sorted_rows = stored(sorted_rows)
     sizes = sorted_rows.groupBy(PARTITION_COL).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy(PARTITION_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(PARTITION_COL,

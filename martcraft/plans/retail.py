@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcraft import schemas
 from martcraft.plans import enrich, marts, staging
-from martcraft.session import checkpoint_dir, prepare_session, reliable_checkpoint, warehouse_dir
+from martcraft.session import checkpoint_dir, prepare_session, stored, warehouse_dir
 from martcraft.sources.raw import read_raw_customers, read_raw_orders, read_raw_products
 
 
@@ -97,9 +97,9 @@ class RetailPipeline:
         ``fallback_checkpoint_dir`` is used only when the session names none.
         """
         checkpoint_dir(self.spark, fallback_checkpoint_dir)
-        self.stg_customers = reliable_checkpoint(self.stg_customers)
-        self.stg_products = reliable_checkpoint(self.stg_products)
-        self.order_lines = reliable_checkpoint(
+        self.stg_customers = stored(self.stg_customers)
+        self.stg_products = stored(self.stg_products)
+        self.order_lines = stored(
             enrich.enrich_order_lines(self.stg_orders, self.stg_customers, self.stg_products))
         # The enriched lines carry every staged column, so the staged lines are a
         # projection of the checkpoint rather than a second copy of the same rows.

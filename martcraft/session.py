@@ -7,7 +7,10 @@ that results depend on to a session someone else created.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results, so every session must carry them.
 REQUIRED_CONF = {
@@ -61,43 +64,40 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder the cluster names.
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when that is unset (a
-    local test session) is ``fallback`` installed in its place.
+    Only when the session names none is ``fallback`` installed in its place; a
+    local session may go without both and then uses its warehouse folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
-    sc.setCheckpointDir(fallback)
-    return sc.getCheckpointDir() or fallback
+    folder = (spark.conf.get("spark.checkpoint.dir", None)
+              or sc.getConf().get("spark.checkpoint.dir", None) or fallback)
+    if not folder:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = f"{warehouse_dir(spark).rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The session's warehouse folder, where stored tables live."""
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    """The session's warehouse folder, where stored tables live, with its file system."""
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
-def reliable_checkpoint(df):
-    """Cut ``df``'s lineage into the checkpoint folder, computing it only once.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, kept as Parquet in the shared checkpoint folder.
 
-    A reliable checkpoint re-runs the plan to write its files unless the rows
-    are cached, so they are cached for the duration of the write.
+    Cuts the lineage like a checkpoint, but later reads still prune columns and
+    push filters down, and survive the loss of any executor.  The folder is new
+    for each call and goes when the application ends.
     """
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
