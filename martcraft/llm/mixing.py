@@ -141,15 +141,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The one document per source that is taken in part is cut after its last taken word.
     """
-    taken = mix(docs, **options).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "taken", F.col("size").alias("mixed_size"))
-    whole = F.floor(F.col("taken") / F.col("mixed_size")).cast("int")
-    rest = F.col("taken") % F.col("mixed_size")
+    taken = mix(docs, **options).where("taken > 0").select("doc_id", "size", "taken")
+    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
+    rest = F.col("taken") % F.col("size")
     parts = F.concat(F.array_repeat(F.lit(0).cast("long"), whole),
                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
-    copies = docs.join(taken, docs["doc_id"].cast("long") == taken["mixed_id"]) \
-        .withColumn("mixed_words", F.explode(parts))
-    text = F.when(F.col("mixed_words") == 0, F.col("text")).otherwise(first_words(F.col("text"), F.col("mixed_words")))
-    return copies.withColumn("text", text).select(*docs.columns)
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct(*docs.columns).alias("row"))
+    copies = rows.join(taken, "doc_id").select("row", F.explode(parts).alias("words"))
+    text = F.when(F.col("words") == 0, F.col("row.text")).otherwise(first_words(F.col("row.text"), F.col("words")))
+    return copies.select(*[text.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,7 +140,8 @@ def sanitized_documents(docs: DataFrame) -> DataFrame:
     Of overlapping spans the union is replaced, under the name of the first.
     """
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    spans = private_spans(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("private_id"), "spans")
+    spans = private_spans(docs).where(F.size("spans") > 0)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(spans, "doc_id", "left")
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substr("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
@@ -153,8 +154,8 @@ def sanitized_documents(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     cleaned = F.aggregate(order, start, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substr("text", done["at"] + 1, F.length("text"))))
-    joined = docs.join(spans, docs["doc_id"] == spans["private_id"], "left")
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned)).select(*docs.columns)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned)
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
