@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from martcraft.functions.text import col
 
-# Parsed price: up to 14 integer digits and 4 decimals, stored in a long.
-PRICE_TYPE = "decimal(18,4)"
-RATE_TYPE = "decimal(3,2)"
+# Prices and rates keep six decimals; with ten digits of quantity their product still fits
+# an exact decimal, so nothing is rounded before the cents.
+PRICE_TYPE = "decimal(16,6)"
+RATE_TYPE = "decimal(10,6)"
 
 # Static conversion rates into USD per unit of the line's currency.
 USD_RATES = {"USD": "1.00", "EUR": "1.08", "GBP": "1.27"}

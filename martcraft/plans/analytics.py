@@ -183,7 +183,7 @@ def activity_segments(month_end_history: DataFrame) -> DataFrame:
                .otherwise(F.lit("churned")))
     out = month_end_history.withColumn("segment", segment).groupBy("month_end", "segment").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
-        F.round(F.sum("lifetime_revenue_usd"), 2).alias("lifetime_revenue_usd"))
+        _revenue(F.sum(F.round(F.col("lifetime_revenue_usd") * 100).cast("long"))).alias("lifetime_revenue_usd"))
     return out
 
 
@@ -340,52 +340,52 @@ def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFram
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers, orders and revenue per signup-month cohort and month offset."""
     pipe = RetailPipeline.from_folder(spark, folder)
-    return cohort_retention(pipe.order_lines, pipe.stg_customers)
+    return cohort_retention(pipe.customer_lines, pipe.stg_customers)
 
 
 def new_vs_returning_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue from first-time against returning customers."""
-    return new_vs_returning(RetailPipeline.from_folder(spark, folder).order_lines)
+    return new_vs_returning(RetailPipeline.from_folder(spark, folder).customer_lines)
 
 
 def order_consistency_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose lines disagree on day, customer or status."""
-    return order_consistency(RetailPipeline.from_folder(spark, folder).order_lines)
+    return order_consistency(RetailPipeline.from_folder(spark, folder).revenue_lines)
 
 
 def clv_month_end_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's orders, revenue and recency at every month end."""
-    return clv_month_ends(RetailPipeline.from_folder(spark, folder).order_lines)
+    return clv_month_ends(RetailPipeline.from_folder(spark, folder).customer_lines)
 
 
 def customer_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Active, lapsing and churned customers at every month end."""
-    return activity_segments(clv_month_ends(RetailPipeline.from_folder(spark, folder).order_lines))
+    return activity_segments(clv_month_ends(RetailPipeline.from_folder(spark, folder).customer_lines))
 
 
 def revenue_by_country_current(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly completed revenue by the customer's current country."""
-    return revenue_by_current_country(RetailPipeline.from_folder(spark, folder).order_lines)
+    return revenue_by_current_country(RetailPipeline.from_folder(spark, folder).customer_lines)
 
 
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly completed revenue and units per product category."""
-    return revenue_by_category(RetailPipeline.from_folder(spark, folder).order_lines)
+    return revenue_by_category(RetailPipeline.from_folder(spark, folder).product_lines)
 
 
 def product_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, units, revenue and first and last sale per product."""
-    return product_sales(RetailPipeline.from_folder(spark, folder).order_lines)
+    return product_sales(RetailPipeline.from_folder(spark, folder).product_lines)
 
 
 def status_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily lines, orders and revenue per order status."""
-    return status_mix(RetailPipeline.from_folder(spark, folder).order_lines)
+    return status_mix(RetailPipeline.from_folder(spark, folder).revenue_lines)
 
 
 def currency_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily completed sales per original currency, in local money and in USD."""
-    return currency_mix(RetailPipeline.from_folder(spark, folder).order_lines)
+    return currency_mix(RetailPipeline.from_folder(spark, folder).revenue_lines)
 
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,25 +400,25 @@ def rolling_28_day_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def refund_and_cancel_rates_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Refund and cancellation rates and refunded revenue per category."""
-    return refund_cancel_rates(RetailPipeline.from_folder(spark, folder).order_lines)
+    return refund_cancel_rates(RetailPipeline.from_folder(spark, folder).product_lines)
 
 
 def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Average paid USD price per product against its catalog price."""
     pipe = RetailPipeline.from_folder(spark, folder)
-    return price_drift(pipe.order_lines, pipe.stg_products)
+    return price_drift(pipe.product_lines, pipe.stg_products)
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buying customers per day."""
-    return approx_customers_by_day(RetailPipeline.from_folder(spark, folder).order_lines)
+    return approx_customers_by_day(RetailPipeline.from_folder(spark, folder).revenue_lines)
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per month."""
-    return approx_order_value_quantiles(RetailPipeline.from_folder(spark, folder).order_lines)
+    return approx_order_value_quantiles(RetailPipeline.from_folder(spark, folder).revenue_lines)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Best-selling products by completed line count."""
-    return top_products(RetailPipeline.from_folder(spark, folder).order_lines)
+    return top_products(RetailPipeline.from_folder(spark, folder).revenue_lines)

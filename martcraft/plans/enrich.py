@@ -22,30 +22,31 @@ def revenue_lines(stg_orders: DataFrame) -> DataFrame:
             .withColumn("line_revenue_cents", cents))
 
 
+def customer_lines(lines: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Revenue lines with the customer's country; a line is an orphan when no current
+    customer has exactly its customer_id."""
+    matched = lookup_join(lines, stg_customers, "customer_id", ["country"],
+                          rename={"country": "customer_country"}, match_flag=CUSTOMER_MATCHED)
+    return matched.withColumn("is_orphan_order", ~F.col(CUSTOMER_MATCHED)).drop(CUSTOMER_MATCHED)
+
+
+def product_lines(lines: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Revenue lines with the category and name of their catalog product."""
+    return lookup_join(lines, stg_products, "product_id", ["category", "product_name"],
+                       rename={"category": "product_category"})
+
+
 def enrich_order_lines(stg_orders: DataFrame, stg_customers: DataFrame,
                        stg_products: DataFrame) -> DataFrame:
     """One row per staged line of any status, with revenue and dimension attributes.
 
     Line revenue is ``quantity * unit_price_usd`` computed exactly and rounded
     to cents; it is carried as whole cents (``line_revenue_cents``) for the
-    marts and as a ``double`` for publication.  A line is an orphan when no
-    current customer has exactly its customer_id.
+    marts and as a ``double`` for publication.
     """
-    lines = stg_orders.select(
-        "order_line_id", "order_id",
-        F.col("created_at").cast("date").alias("order_date"),
-        "created_at", "customer_id", "product_id", "quantity", "unit_price_usd",
-        "unit_price_usd_exact", "unit_price_exact", "currency", "status",
-    )
-    with_customer = lookup_join(lines, stg_customers, "customer_id", ["country"],
-                                rename={"country": "customer_country"},
-                                match_flag=CUSTOMER_MATCHED)
-    with_product = lookup_join(with_customer, stg_products, "product_id",
-                               ["category", "product_name"],
-                               rename={"category": "product_category"})
-    cents = to_cents(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price_usd_exact"))
-    return (with_product
-            .withColumn("line_revenue_cents", cents)
-            .withColumn("line_revenue_usd", cents_to_usd("line_revenue_cents"))
-            .withColumn("is_orphan_order", ~F.col(CUSTOMER_MATCHED))
-            .drop(CUSTOMER_MATCHED))
+    lines = revenue_lines(stg_orders).select(
+        "order_line_id", "order_id", "order_date", "created_at", "customer_id", "product_id",
+        "quantity", "unit_price_usd", "unit_price_usd_exact", "unit_price_exact", "currency",
+        "status", "line_revenue_cents")
+    return product_lines(customer_lines(lines, stg_customers), stg_products) \
+        .withColumn("line_revenue_usd", cents_to_usd("line_revenue_cents"))

@@ -149,10 +149,10 @@ def expected_volume(order_lines: DataFrame, forecast_days: int = FORECAST_DAYS,
 def predicted_customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Learned 90-day revenue forecast per customer from order history and profile."""
     pipe = RetailPipeline.from_folder(spark, folder)
-    return predict_customer_value(pipe.order_lines, pipe.stg_customers, pipe.as_of)
+    return predict_customer_value(pipe.customer_lines, pipe.stg_customers, pipe.as_of)
 
 
 def expected_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Learned expected completed lines per day with weekday pattern and trend."""
     pipe = RetailPipeline.from_folder(spark, folder)
-    return expected_volume(pipe.order_lines, as_of=pipe.as_of)
+    return expected_volume(pipe.revenue_lines, as_of=pipe.as_of)

@@ -4,6 +4,7 @@ plus the volume checks applied to every day and every delivered extract."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from martcraft.operators.calendar import trailing_window
 from martcraft.operators.monitors import HealthCheck, judge, metric_row
 from martcraft.operators.rollups import conditional_rate, count_if
 from martcraft.plans.marts import DEFAULT_AS_OF, completed_lines
+from martcraft.plans.quality import user_violations
 from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.schemas import HEALTH_LOG_SCHEMA
+from martcraft.session import stored
 from martcraft.sources.tables import append_table
 
 # Volume window: the 28 days before the latest day, and the accepted ratio.
@@ -68,24 +71,33 @@ def health_checks(pipe: RetailPipeline) -> list[HealthCheck]:
     return [
         HealthCheck("freshness_days_stale", freshness_metric(daily, pipe.as_of),
                     upper=FRESHNESS_MAX_DAYS),
-        HealthCheck("volume_latest_vs_trailing_avg", volume_metric(pipe.order_lines),
+        HealthCheck("volume_latest_vs_trailing_avg", volume_metric(pipe.revenue_lines),
                     lower=VOLUME_BOUNDS[0], upper=VOLUME_BOUNDS[1]),
         HealthCheck("null_rate_revenue", revenue_null_metric(daily), upper=0.0),
         HealthCheck("null_rate_customer_email", email_null_metric(clv), upper=EMAIL_NULL_MAX),
-        HealthCheck("orphan_order_rate", orphan_metric(pipe.order_lines), upper=ORPHAN_MAX),
+        HealthCheck("orphan_order_rate", orphan_metric(pipe.customer_lines), upper=ORPHAN_MAX),
     ]
 
 
+def user_monitor(pipe: RetailPipeline, name: str, query: str, upper: float) -> HealthCheck:
+    """A check of one number, given by SQL that names the published relations in braces."""
+    number = user_violations(pipe.spark, pipe.published(), query).toDF("metric_value")
+    return HealthCheck(name, number.select(F.col("metric_value").cast("double"),
+                                           F.lit("user-defined").alias("detail")), upper=upper)
+
+
 def run_health_checks(pipe: RetailPipeline, log_path: str, checked_at: dt.datetime | None = None,
-                      raise_on_failure: bool = False) -> DataFrame:
-    """Judge the five checks, append them to the audit log in one write and return them.
+                      raise_on_failure: bool = False,
+                      checks: list[HealthCheck] | None = None) -> DataFrame:
+    """Judge ``checks`` (the five standard ones by default), append them to the audit log in
+    one write and return them.
 
     The verdicts are computed once and written with a single ``checked_at``;
     earlier log rows are left untouched.  With ``raise_on_failure`` a failing
     check raises ``HealthCheckFailed`` after the rows are logged.
     """
     checked_at = checked_at or dt.datetime.now()
-    verdicts = judge(health_checks(pipe), checked_at).select(
+    verdicts = judge(health_checks(pipe) if checks is None else checks, checked_at).select(
         *[F.col(f.name).cast(f.dataType) for f in HEALTH_LOG_SCHEMA.fields])
     log = append_table(verdicts, log_path)
     this_run = log.where(F.col("checked_at") == F.lit(checked_at).cast("timestamp_ntz"))
@@ -135,14 +147,14 @@ def load_volume(raw_orders: DataFrame, loads: int = TRAILING_DAYS) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs
 
-def _metric_job(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    pipe = RetailPipeline.from_folder(spark, folder)
+def _metric_job(spark: SparkSession, folder: str, name: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    pipe = RetailPipeline.from_folder(spark, folder, as_of=as_of)
     return {c.name: c for c in health_checks(pipe)}[name].metric
 
 
-def freshness_days_stale(spark: SparkSession, folder: str) -> DataFrame:
+def freshness_days_stale(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Days between the run date and the latest day of the daily revenue mart."""
-    return _metric_job(spark, folder, "freshness_days_stale")
+    return _metric_job(spark, folder, "freshness_days_stale", as_of)
 
 
 def volume_latest_vs_trailing_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,15 +177,61 @@ def orphan_order_rate(spark: SparkSession, folder: str) -> DataFrame:
     return _metric_job(spark, folder, "orphan_order_rate")
 
 
-def health_check_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the five checks and append them to the audit log; returns this run's rows."""
+def health_check_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                     checked_at: dt.datetime | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Judge the five checks and append them to the audit log; returns this run's rows.
+
+    ``checked_at`` defaults to the start of the run.
+    """
+    checked_at = checked_at or dt.datetime.now()
+    pipe = RetailPipeline.materialized(spark, folder, as_of=as_of)
+    return run_health_checks(pipe, workspace(spark, folder, "pipeline_health"), checked_at, raise_on_failure)
+
+
+#: Tests and monitors of the customer and catalog teams: SQL over the published relations.
+TEAM_TESTS = {
+    "customer_without_country": "SELECT * FROM {stg_customers} WHERE country = 'Unknown'",
+    "order_before_signup": "SELECT l.order_line_id FROM {int_order_lines} l JOIN {stg_customers} c "
+                           "ON l.customer_id = c.customer_id WHERE l.order_date < c.signup_date",
+}
+TEAM_MONITORS = {
+    "pending_line_rate": ("SELECT avg(CASE WHEN status = 'pending' THEN 1.0D ELSE 0.0D END) FROM {int_order_lines}", 0.05),
+    "uncategorized_product_rate":
+        ("SELECT avg(CASE WHEN category = 'Uncategorized' THEN 1.0D ELSE 0.0D END) FROM {stg_products}", 0.02),
+}
+
+
+def user_defined_checks(spark: SparkSession, folder: str, tests: dict[str, str] | None = None,
+                        monitors: dict[str, tuple[str, float]] | None = None,
+                        raise_on_failure: bool = False) -> DataFrame:
+    """Run users' tests (no rows may come back) and monitors (one number up to a limit).
+
+    All are evaluated, the monitors' results go to the health audit log, and with
+    ``raise_on_failure`` any failure raises ``HealthCheckFailed`` afterwards.
+    """
+    started = dt.datetime.now()
     pipe = RetailPipeline.materialized(spark, folder)
-    return run_health_checks(pipe, workspace(spark, folder, "pipeline_health"))
+    relations = pipe.published()
+    rows = []
+    for name, query in (TEAM_TESTS if tests is None else tests).items():
+        violations = F.count(F.lit(1)).cast("double")
+        rows.append(user_violations(spark, relations, query).agg(violations.alias("metric_value")).select(
+            F.lit(name).alias("check_name"), F.lit("test").alias("kind"), "metric_value",
+            F.when(F.col("metric_value") == 0, "PASS").otherwise("FAIL").alias("status")))
+    checks = [user_monitor(pipe, name, query, upper)
+              for name, (query, upper) in (TEAM_MONITORS if monitors is None else monitors).items()]
+    if checks:
+        logged = run_health_checks(pipe, workspace(spark, folder, "pipeline_health"), started, checks=checks)
+        rows.append(logged.select("check_name", F.lit("monitor").alias("kind"), "metric_value", "status"))
+    report = stored(reduce(DataFrame.unionByName, rows))
+    if raise_on_failure and (failed := report.where(F.col("status") != "PASS").count()):
+        raise HealthCheckFailed(f"{failed} user-defined check(s) failed")
+    return report
 
 
 def daily_volume_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The volume check applied to every day with completed lines."""
-    return daily_volume(RetailPipeline.from_folder(spark, folder).order_lines)
+    return daily_volume(RetailPipeline.from_folder(spark, folder).revenue_lines)
 
 
 def load_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:

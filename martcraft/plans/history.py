@@ -112,15 +112,35 @@ class CustomerHistoryStore:
         version = self.table.latest()
         if version is None:
             return []
-        text = read_text_file(self.spark, f"{self.table.version_path(version)}/_FOLDED")
+        text = read_text_file(self.spark, self._folded_path(version))
         return sorted(text.split()) if text else []
 
+    def _folded_path(self, version: int) -> str:
+        return f"{self.table.root}/_folded-{version:08d}"
+
     def publish(self, history: DataFrame, folded: list[str]) -> DataFrame:
-        stored = self.table.publish(history.select(*schemas.HISTORY_COLUMNS))
-        version = self.table.latest()
-        write_text_file(self.spark, f"{self.table.version_path(version)}/_FOLDED",
-                        "\n".join(sorted(folded)))
-        return stored
+        """Store a version; its list of extracts is there before the version is current."""
+        write_text_file(self.spark, self._folded_path(self.table.next_version()), "\n".join(sorted(folded)))
+        return self.table.publish(history.select(*schemas.HISTORY_COLUMNS))
+
+    def catch_up(self, received: DataFrame) -> DataFrame:
+        """Bring the history in line with all CRM rows received so far.
+
+        Extracts newer than all folded ones are folded in order.  Where rows were added to an
+        extract folded before, or an older one arrives late, the history is built anew.  Rows
+        delivered again change nothing.
+        """
+        received = received.distinct()
+        delivered, folded, history = extract_fingerprint(received), self.folded_extracts(), self.read()
+        if history is not None and delivered == folded:
+            return history
+        fresh = sorted(set(delivered) - set(folded))
+        if set(folded) - set(delivered) or (folded and fresh[0][:10] <= folded[-1][:10]):
+            return self.publish(snapshot_history(received), delivered)
+        for extract_date in (f[:10] for f in fresh):
+            known = received.where(F.col("extract_date") <= F.lit(extract_date).cast("date"))
+            history = fold_extract(history, known, extract_date)
+        return self.publish(history, delivered)
 
     def merge_extract(self, raw_customers: DataFrame, extract_date) -> DataFrame:
         """Upsert the CRM state at ``extract_date``; a no-op when it changes nothing.
@@ -255,4 +275,4 @@ def history_current_drift(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_country_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly completed revenue by the customer's country when each order was placed."""
     pipe = RetailPipeline.from_folder(spark, folder)
-    return revenue_by_country_at_order(pipe.order_lines, _stored_history(spark, folder))
+    return revenue_by_country_at_order(pipe.customer_lines, _stored_history(spark, folder))

@@ -64,9 +64,9 @@ def customer_lifetime_value(order_lines: DataFrame, stg_customers: DataFrame,
     """Lifetime value per customer from completed, attributable lines.
 
     The rollup is computed before the join (one row per customer), so the
-    join never sees order-line volume.
+    join never sees order-line volume, and it drops the lines no customer claims.
     """
-    rollup = customer_rollup_cents(attributable_lines(order_lines), as_of)
+    rollup = customer_rollup_cents(completed_lines(order_lines), as_of)
     customers = stg_customers.select("customer_id", "email", "country", "signup_date")
     joined = customers.join(rollup, "customer_id", "inner")
     return joined.select(

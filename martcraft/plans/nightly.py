@@ -23,12 +23,14 @@ from martcraft.sources.tables import overwrite_table
 
 def run_nightly(spark: SparkSession, folder: str, root: str, as_of=DEFAULT_AS_OF,
                 checked_at: dt.datetime | None = None,
-                checkpoint_fallback: str | None = None) -> DataFrame:
+                checkpoint_fallback: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Run every step and return one summary row per built table, test and check.
 
     Tables are stored under ``root``.  All tests and checks run even when some
-    fail; their verdicts are in the summary and the health audit log.
+    fail; their verdicts are in the summary and the health audit log.  With
+    ``raise_on_failure`` a failing health check raises once all of that is stored.
     """
+    checked_at = checked_at or dt.datetime.now()
     pipe = RetailPipeline.from_folder(spark, folder, as_of=as_of)
     pipe.materialize(checkpoint_fallback)
     relations = pipe.published()
@@ -38,9 +40,10 @@ def run_nightly(spark: SparkSession, folder: str, root: str, as_of=DEFAULT_AS_OF
     daily = overwrite_table(relations["mart_daily_revenue"], f"{root}/mart_daily_revenue")
     clv = overwrite_table(relations["mart_customer_lifetime_value"],
                           f"{root}/mart_customer_lifetime_value")
+    pipe.daily_revenue, pipe.customer_lifetime_value = daily, clv  # tests read what was published
     history = build_history(spark, pipe.raw_customers, f"{root}/customer_history")
     tests = overwrite_table(test_report(pipe), f"{root}/data_test_report")
-    health = run_health_checks(pipe, f"{root}/pipeline_health", checked_at)
+    health = run_health_checks(pipe, f"{root}/pipeline_health", checked_at, raise_on_failure)
 
     built = [("mart_daily_revenue", daily), ("mart_customer_lifetime_value", clv),
              ("customer_history", history)]

@@ -105,10 +105,10 @@ def negative_revenue(daily: DataFrame, clv: DataFrame) -> DataFrame:
     return checks.union_violations(day_rows, customer_rows)
 
 
-def reconciliation_gap(order_lines: DataFrame, tolerance_cents: int = 1) -> DataFrame:
-    """One row when the daily mart total and the completed-line total differ by a cent or more."""
-    mart = daily_revenue_cents(order_lines).select(
-        F.col("revenue_cents").alias("mart_cents"), F.lit(None).cast("long").alias("lines_cents"))
+def reconciliation_gap(daily: DataFrame, order_lines: DataFrame, tolerance_cents: int = 1) -> DataFrame:
+    """One row when the published daily mart and the completed lines differ by a cent or more."""
+    mart = daily.select(F.round(F.col("revenue_usd") * 100).cast("long").alias("mart_cents"),
+                        F.lit(None).cast("long").alias("lines_cents"))
     lines = completed_lines(order_lines).select(
         F.lit(None).cast("long").alias("mart_cents"), F.col("line_revenue_cents").alias("lines_cents"))
     both = mart.unionByName(lines).agg(F.sum("mart_cents").alias("mart_cents"),
@@ -124,8 +124,16 @@ def future_orders(order_lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         .select("order_line_id", "order_date")
 
 
-def test_report(pipe: RetailPipeline) -> DataFrame:
-    """All 25 tests, one row each, failing or not: ``(test_name, failures, status)``."""
+def user_violations(spark: SparkSession, relations: dict[str, DataFrame], query: str) -> DataFrame:
+    """Rows of a user's SQL query, which names the published relations in braces."""
+    return spark.sql(query, **relations)
+
+
+def test_report(pipe: RetailPipeline, user_tests: dict[str, str] | None = None) -> DataFrame:
+    """All 25 tests, one row each, failing or not: ``(test_name, failures, status)``.
+
+    ``user_tests`` adds tests by name: SQL whose rows are violations.
+    """
     rel = pipe.published()
     parts = []
     for relation, column in UNIQUE_KEYS:
@@ -148,12 +156,15 @@ def test_report(pipe: RetailPipeline) -> DataFrame:
     rule_frames = {
         "no_negative_revenue": negative_revenue(rel["mart_daily_revenue"],
                                                 rel["mart_customer_lifetime_value"]),
-        "revenue_reconciles": reconciliation_gap(pipe.order_lines),
-        "no_future_orders": future_orders(pipe.order_lines, pipe.as_of),
+        "revenue_reconciles": reconciliation_gap(rel["mart_daily_revenue"], pipe.revenue_lines),
+        "no_future_orders": future_orders(pipe.revenue_lines, pipe.as_of),
     }
     for rule in RULES:
         n = rule_frames[rule].agg(F.count(F.lit(1)).alias("failures"))
         parts.append(n.select(F.lit(f"rule:{rule}").alias("test_name"), "failures"))
+    for name, query in (user_tests or {}).items():
+        n = user_violations(pipe.spark, rel, query).agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(n.select(F.lit(f"user:{name}").alias("test_name"), "failures"))
     report = reduce(DataFrame.unionByName, parts)
     return report.select("test_name", F.col("failures").cast("long").alias("failures"),
                          checks.status_of(F.col("failures")).alias("status"))
@@ -269,7 +280,7 @@ def duplicate_products(raw_products: DataFrame) -> DataFrame:
 
 
 def orphan_causes(pipe: RetailPipeline) -> DataFrame:
-    orphans = pipe.order_lines.where(F.col("is_orphan_order"))
+    orphans = pipe.customer_lines.where(F.col("is_orphan_order"))
     current = staging.clean_customer_rows(staging.current_crm_rows(pipe.raw_customers))
     dropped = staging.merged_away_accounts(current).select(
         F.col("customer_id").alias("_dropped_id")).distinct()
@@ -317,12 +328,13 @@ def check_no_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_revenue_reconciles(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart total against the completed-line total (one row when off by a cent)."""
-    return reconciliation_gap(RetailPipeline.from_folder(spark, folder).order_lines)
+    pipe = RetailPipeline.from_folder(spark, folder)
+    return reconciliation_gap(pipe.daily_revenue, pipe.revenue_lines)
 
 
 def check_no_future_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Order lines dated after the run date."""
-    return future_orders(RetailPipeline.from_folder(spark, folder).order_lines, as_of)
+    return future_orders(RetailPipeline.from_folder(spark, folder).revenue_lines, as_of)
 
 
 def data_test_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,9 +67,6 @@ QUERIES = {
     "monthly_revenue_trend": ("mart_daily_revenue",),
     "rolling_28_day_revenue": ("mart_daily_revenue",),
     "freshness_days_stale": ("mart_daily_revenue",),
-    "null_rate_revenue": ("mart_daily_revenue",),
-    "null_rate_customer_email": ("mart_customer_lifetime_value",),
-    "orphan_order_rate": ("int_order_lines",),
     "daily_volume_baseline": ("completed_lines",),
     "volume_latest_vs_trailing_avg": ("completed_lines",),
     "late_arrival_profile": ("raw_parsed",),

@@ -68,13 +68,21 @@ class RetailPipeline:
     def revenue_lines(self) -> DataFrame:
         return enrich.revenue_lines(self.stg_orders)
 
+    @cached_property
+    def customer_lines(self) -> DataFrame:
+        return enrich.customer_lines(self.revenue_lines, self.stg_customers)
+
+    @cached_property
+    def product_lines(self) -> DataFrame:
+        return enrich.product_lines(self.revenue_lines, self.stg_products)
+
     @cached_property
     def daily_revenue(self) -> DataFrame:
         return marts.daily_revenue(self.revenue_lines)
 
     @cached_property
     def customer_lifetime_value(self) -> DataFrame:
-        return marts.customer_lifetime_value(self.order_lines, self.stg_customers, self.as_of)
+        return marts.customer_lifetime_value(self.revenue_lines, self.stg_customers, self.as_of)
 
     # ------------------------------------------------------------------ published forms
     def published(self) -> dict[str, DataFrame]:
@@ -99,12 +107,11 @@ class RetailPipeline:
         checkpoint_dir(self.spark, fallback_checkpoint_dir)
         self.stg_customers = stored(self.stg_customers)
         self.stg_products = stored(self.stg_products)
+        # The staged lines are kept as such: tests of them must not see a join's faults.
+        self.stg_orders = stored(self.stg_orders)
         self.order_lines = stored(
             enrich.enrich_order_lines(self.stg_orders, self.stg_customers, self.stg_products))
-        # The enriched lines carry every staged column, so the staged lines are a
-        # projection of the checkpoint rather than a second copy of the same rows.
-        self.stg_orders = staging.with_published_prices(self.order_lines)
-        self.revenue_lines = self.order_lines
+        self.revenue_lines = self.customer_lines = self.product_lines = self.order_lines
         self.__dict__.pop("daily_revenue", None)
         self.__dict__.pop("customer_lifetime_value", None)
 

@@ -201,6 +201,7 @@ def product_priority() -> list[Column]:
 def stage_products(raw_products: DataFrame) -> DataFrame:
     """One row per product_id: the highest-priced row, cleaned."""
     priced = raw_products.withColumn("price_exact", parse_product_price())
+    priced = priced.where(F.trim("product_id") != "")
     best = keep_highest(priced, "product_id", "price_exact", PRODUCT_RAW_ORDER)
     return best.select(
         F.col("product_id"),

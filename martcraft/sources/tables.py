@@ -107,15 +107,16 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(version))
 
+    def next_version(self) -> int:
+        names = list_names(self.spark, self.root)
+        return max([int(m.group(1)) for m in map(VERSION_DIR.match, names) if m], default=0) + 1
+
     def publish(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version; it becomes current only once complete.
 
         A folder left by an interrupted write has no ``_SUCCESS`` marker; it is
         never read, and the next publish writes past it.
         """
-        names = list_names(self.spark, self.root)
-        taken = [int(m.group(1)) for m in (VERSION_DIR.match(n) for n in names) if m]
-        version = (max(taken) if taken else 0) + 1
-        path = self.version_path(version)
+        path = self.version_path(self.next_version())
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

@@ -2,16 +2,15 @@
 
 Extract files arrive one delivery at a time.  Each micro-batch first stores
 its raw rows (one folder per batch id, overwritten if the batch is replayed),
-then folds the CRM state of every extract date it carries, in ascending order,
-into the stored history.  The history store remembers which extracts it has
-folded, so a repeated delivery or a replayed batch folds nothing twice, and a
-new history version is published only once it is complete.
+then brings the stored history in line with all rows received.  The history
+store remembers the content of the extracts it has folded, so a repeated
+delivery folds nothing twice, an extract may come in several files, and a new
+history version is published only once it is complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martcraft import schemas
 from martcraft.plans.history import CustomerHistoryStore
@@ -51,13 +50,7 @@ def run_customer_history_stream(raw_stream: DataFrame, raw_log_path: str, histor
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         raw_log.write_batch(batch, batch_id)
-        # Extract dates of one delivery: a handful of rows.
-        dates = sorted(r["extract_date"] for r in
-                       batch.select("extract_date").distinct().collect())
-        received = raw_log.read()
-        for extract_date in dates:
-            store.merge_extract(received.where(F.col("extract_date") <= F.lit(extract_date)),
-                                extract_date)
+        store.catch_up(raw_log.read())
         seen.append(batch_id)
 
     writer = (raw_stream.writeStream.option("checkpointLocation", checkpoint)

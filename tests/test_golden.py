@@ -149,3 +149,18 @@ def test_empty_inputs_pass_tests_and_fail_monitors(spark, tmp_path):
     checks = health.run_health_checks(empty, str(tmp_path / "h")).collect()
     assert len(checks) == 5
     assert all(r.status == "FAIL" and r.metric_value is None for r in checks)
+
+
+def test_mart_off_by_a_cent_fails_reconciliation(spark):
+    lines = spark.createDataFrame([("completed", 1000), ("completed", 250), ("pending", 99)],
+                                  "status string, line_revenue_cents long")
+    for revenue, gaps in ((12.50, 0), (12.504, 0), (12.51, 1), (112.5, 1)):
+        daily = spark.createDataFrame([(revenue,)], "revenue_usd double")
+        assert quality.reconciliation_gap(daily, lines).count() == gaps
+
+
+def test_small_rates_and_long_prices_are_exact(spark):
+    from martcraft.functions.money import convert_to_usd, read_price
+    row = spark.createDataFrame([("1000.12345", "JPY")], "price string, currency string") \
+        .select(convert_to_usd(read_price("price"), "currency", {"JPY": "0.0067"}).alias("usd")).first()
+    assert float(row.usd) == pytest.approx(1000.12345 * 0.0067, abs=1e-12)

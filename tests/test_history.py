@@ -115,3 +115,26 @@ def test_customer_at_order_time_matches_scan(spark, sf0001):
                  and (v.valid_to is None or line.created_at < v.valid_to)]
         expected = (valid[0].valid_from, valid[0].country) if valid else (None, None)
         assert got[line.order_line_id] == expected
+
+
+def test_extract_in_several_files_and_redelivery(spark, tmp_path):
+    """Made-up CRM rows: the second file of an extract comes later, and again once more."""
+    import datetime as dt
+
+    from helpers import raw_customers
+    from martcraft.plans import history
+
+    def rows(ids, month):
+        return raw_customers(spark, [(f"C-{i}", "A", "B", f"a{i}@example.com", "US", "2024-06-01", f"2024-{6 + month:02d}-02 00:00:00")
+                                     for i in ids], dt.date(2025, month, 1))
+    store = history.CustomerHistoryStore(spark, str(tmp_path / "history"))
+    received = rows([1], 1)
+    store.catch_up(received)
+    for more in (rows([2], 1), rows([1, 2], 2), rows([3], 1)):
+        received = received.union(more)
+        got = store.catch_up(received)
+        want = history.snapshot_history(received)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+    versions = store.table.versions()
+    store.catch_up(received.union(rows([2], 1)))
+    assert store.table.versions() == versions
