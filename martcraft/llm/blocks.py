@@ -1,7 +1,7 @@
 """Blocks of texts, and questions about which of their keys repeat across the corpus.
 
 Searching a corpus for repeated passages makes a key for nearly every position.  To keep
-that affordable, texts are held in blocks of a few megabytes; a block computes its keys as
+that affordable, texts are held in blocks of a megabyte; a block computes its keys as
 arrays and asks about each distinct one once.  The questions travel as packed arrays, dealt
 by key range to buckets; a bucket sees all blocks that hold a key and answers each.  A
 passage found in a third of all documents costs one key per block, not one per document.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martcraft.session import stored
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Text per bucket; the number of buckets follows the size of the corpus.
 BUCKET_BYTES = 16 << 20
 #: Multiplier of the rolling hashes and its inverse modulo 2^64.
