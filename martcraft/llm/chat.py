@@ -3,8 +3,9 @@
 Messages point to the message they reply to.  Root-to-leaf paths are enumerated by
 iterative self-joins that double their reach: after round n every message knows its
 ancestor 2^n steps up and the score summed on the way, so a thread of a thousand replies
-takes ten joins.  Branches are ranked by score, and the chosen paths are read off the same
-jump tables and formatted, one conversation each.
+takes ten joins; messages that have reached their root are not extended again.  Branches are
+ranked by score, and the chosen paths are read off the same jump tables and formatted, one
+conversation each.
 
 The template marks turns with control strings.  Texts have theirs escaped, reversibly, so
 that no message can open or close a turn.  The loss mask lists the assistant's texts.
@@ -50,16 +51,19 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                    .select("tree", "id", "up", "score")
                    .unionByName(nodes.join(known.withColumnRenamed("up", "parent"), ["tree", "parent"], "left_anti")
                                 .select("tree", "id", F.lit(None).cast(nodes.schema["id"].dataType).alias("up"), "score")))
-    jumps, waiting = [], None
-    while (now := reach.where(F.col("up").isNotNull()).count()) and now != waiting:
+    ended = reach.where(F.col("up").isNull())
+    open_ends, jumps, waiting = reach.where(F.col("up").isNotNull()), [], None
+    while (now := open_ends.count()) and now != waiting:
         waiting = now
-        jumps.append(reach.where(F.col("up").isNotNull()).select("tree", "id", "up"))
-        above = reach.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
-        reach = stored(reach.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")))
+        jumps.append(open_ends.select("tree", "id", "up"))
+        above = ended.union(open_ends).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
+        longer = stored(open_ends.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")))
+        ended, open_ends = ended.union(longer.where(F.col("up").isNull())), longer.where(F.col("up").isNotNull())
     inner = nodes.select("tree", F.col("parent").alias("id"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "id"))
-    path = stored(reach.where(F.col("up").isNull()).join(inner, ["tree", "id"], "left_anti")
+    path = stored(ended.join(inner, ["tree", "id"], "left_anti")
                   .withColumn("branch", rank).where(F.col("branch") <= branches)
                   .select("tree", F.col("id").alias("leaf"), "branch", "id", F.lit(0).alias("steps")))
     for power in reversed(range(len(jumps))):
@@ -104,14 +108,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has conv_id, turn, role and text.  Each turn replies to the one before
     it; turns with equal or null numbers follow in the order of role and text, null first.
+    Rows without a conv_id form one conversation.
     """
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    messages = stored(conversations.select(F.col("conv_id").alias("tree"), place.alias("id"), "role", "text")) \
+    messages = stored(conversations.select(F.struct("conv_id").alias("tree"), place.alias("id"), "role", "text")) \
         .withColumn("parent", F.when(F.col("id") > 1, F.col("id") - 1)).withColumn("score", F.lit(1.0))
     masked = F.transform("loss_mask", lambda s: unescaped(F.substr("formatted", s["start"] + 1, s["length"])))
     turns = F.transform(parsed_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return format_conversations(messages).select(
-        F.col("tree").alias("conv_id"), F.col("formatted"), turns.alias("turns"), F.array_join(masked, "").alias("loss")) \
+        "tree.conv_id", F.col("formatted"), turns.alias("turns"), F.array_join(masked, "").alias("loss")) \
         .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                 F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
                 F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),

@@ -72,9 +72,11 @@ def test_best_branch_is_formatted(spark):
 
 def test_long_threads_and_tied_turns(spark):
     rows = [(7, i, "user" if i % 2 else "assistant", f"t{i}") for i in range(70)] + [(8, None, None, None), (8, None, None, None)]
+    rows += [(None, 1, "user", "no"), (None, 2, "assistant", "number")]
     got = {r.conv_id: r for r in chat.conversation_digests(
         spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert got[7].n_turns == 70 and got[8].n_turns == 2
+    assert got[None].n_turns == 2 and got[None].loss_chars == 6
     assert got[7].loss_chars == sum(len(f"t{i}") for i in range(0, 70, 2))
 
 
