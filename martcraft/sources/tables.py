@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or manifest) atomically enough for one writer."""
     fs, hpath = _fs_and_path(spark, path)

@@ -28,7 +28,7 @@ from martcraft import schemas
 from martcraft.operators.dedupe import keep_first
 from martcraft.plans import enrich, marts, staging
 from martcraft.plans.arrivals import DailyMartStore
-from martcraft.sources.tables import list_names, path_exists
+from martcraft.sources.tables import folder_bytes, list_names, path_exists
 
 EPOCH_COL = "batch_id"
 
@@ -41,14 +41,16 @@ class StagedLineLog:
     """Day-partitioned change log of best copies per order line.
 
     ``changes/batch_id=N/order_date=D`` holds batch N's new best copies dated D
-    and its tombstones for D.  Every ``compact_every`` batches the current
-    lines are written as ``base/upto=N/order_date=D``; a base counts once its
+    and its tombstones for D.  Every ``compact_every`` batches, once enough has
+    changed, the current lines are written as ``base/upto=N/order_date=D``; a base counts once its
     ``_SUCCESS`` marker exists.  Readers take the newest complete base plus the
     batches after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 10,
+                 files_per_day: int = 4):
         self.spark = spark
+        self.files_per_day = files_per_day
         self.path = path.rstrip("/")
         self.compact_every = compact_every
 
@@ -69,29 +71,42 @@ class StagedLineLog:
     def write_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Write (or, on replay, rewrite) one batch: new best copies on their day and
         tombstones on the line's other copy days.  Returns the rows as stored."""
-        current = (changes.withColumn(DAY, F.col("created_at").cast("date"))
-                   .withColumn(TOMBSTONE, F.lit(False)))
-        others = F.array_except(F.col("copy_days"), F.array(F.col(DAY)))
-        tombstones = current.select(
-            "order_line_id", F.explode(F.coalesce(others, F.col("copy_days"))).alias(DAY),
-            F.lit(True).alias(TOMBSTONE))
-        rows = current.drop("copy_days").unionByName(tombstones, allowMissingColumns=True)
+        day = F.col("created_at").cast("date")
+        left = F.array_except("copy_days", F.array(day))
+        places = F.concat(
+            F.array(F.struct(day.alias(DAY), F.lit(False).alias(TOMBSTONE))),
+            F.transform(left, lambda d: F.struct(d.alias(DAY), F.lit(True).alias(TOMBSTONE))))
+        columns = [c for c in changes.columns if c not in ("order_line_id", "copy_days")]
+        # One explode, not a union: the batch's stateful aggregation runs once.
+        rows = changes.withColumn("place", F.explode(places)).select(
+            "order_line_id", *[F.when(~F.col("place")[TOMBSTONE], F.col(c)).alias(c) for c in columns],
+            "place.*")
         target = self._batch_path(batch_id)
-        # One task per day writes that day's file, instead of every task writing
-        # a small file into every day folder.
-        rows.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(target)
+        # A few tasks share each day, instead of every task writing a small file into
+        # every day folder.
+        share = F.pmod(F.xxhash64("order_line_id"), F.lit(self.files_per_day))
+        rows.repartition(DAY, share).write.mode("overwrite").partitionBy(DAY).parquet(target)
         stored = self.spark.read.parquet(target)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0 and self._grown():
             self.compact(batch_id)
         return stored
 
+    def _newest(self) -> tuple[int | None, list[int]]:
+        """The newest complete base, and the batches after it."""
+        base = max(self._complete("base", "upto="), default=None)
+        return base, [e for e in self._complete("changes", f"{EPOCH_COL}=") if base is None or e > base]
+
+    def _grown(self) -> bool:
+        """Whether the changes since the last base reach a quarter of its size, so that all
+        rewriting together stays in proportion to what arrived."""
+        base, batches = self._newest()
+        return base is None or 4 * sum(folder_bytes(self.spark, self._batch_path(e)) for e in batches) \
+            >= folder_bytes(self.spark, self._base_path(base))
+
     def _rows(self, days=None) -> DataFrame | None:
         """Rows of the newest base and of the batches after it (each carrying its
         ``batch_id``), restricted to ``days`` by partition pruning when given."""
-        bases = self._complete("base", "upto=")
-        base = bases[-1] if bases else None
-        batches = [e for e in self._complete("changes", f"{EPOCH_COL}=")
-                   if base is None or e > base]
+        base, batches = self._newest()
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(self._base_path(base)))
@@ -130,7 +145,8 @@ class StagedLineLog:
         """Write the current lines, on their day, as a new base."""
         latest = self.current()
         if latest is not None:
-            (latest.repartition(DAY).write.mode("overwrite").partitionBy(DAY)
+            # Rebalancing splits large days over several tasks and joins small ones.
+            (latest.hint("rebalance", F.col(DAY)).write.mode("overwrite").partitionBy(DAY)
              .parquet(self._base_path(upto_batch)))
 
     def staged_lines(self) -> DataFrame:
