@@ -154,7 +154,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their columns unchanged."""
     held = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang", "source")
-    rows = measured(held)
+    # Measuring a text costs far more than writing it, so it happens once.
+    rows = stored(measured(held).drop("text"))
     return judged(rows, thresholds(rows)).where("kept").select("row.*")
 
 
