@@ -35,7 +35,10 @@ FORECAST_DAYS = 7
 
 
 def customer_features(lines: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Per customer with attributable history up to ``cutoff``: value features."""
+    """Value features of every customer from the history up to ``cutoff``.
+
+    For a customer without orders recency counts from signup, and all else is zero.
+    """
     c = F.lit(cutoff).cast("date")
     hist = lines.where(F.col("order_date") <= c)
     in_days = F.datediff(c, F.col("order_date"))
@@ -50,8 +53,9 @@ def customer_features(lines: DataFrame, customers: DataFrame, cutoff: dt.date) -
         F.countDistinct("order_date").alias("active_days"))
     profile = customers.select("customer_id",
                                F.datediff(c, F.col("signup_date")).alias("tenure_days"))
-    out = per_customer.join(profile, "customer_id", "left").withColumn(
-        "avg_order_value", F.col("revenue") / F.col("orders"))
+    out = (profile.join(per_customer, "customer_id", "left")
+           .withColumn("recency_days", F.coalesce("recency_days", "tenure_days"))
+           .withColumn("avg_order_value", F.col("revenue") / F.col("orders")))
     return out.select("customer_id", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
                                        for f in FEATURES])
 
@@ -64,7 +68,9 @@ def future_revenue(lines: DataFrame, cutoff: dt.date, days: int = HORIZON_DAYS)
 
 
 def training_examples(lines: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
-    feats = customer_features(lines, customers, cutoff)
+    # Customers who had not signed up by the cutoff teach nothing about it.
+    feats = customer_features(lines, customers, cutoff).where(
+        (F.col("tenure_days") >= 0) | (F.col("orders") > 0))
     label = future_revenue(lines, cutoff)
     return feats.join(label, "customer_id", "left").withColumn(
         "label", F.log1p(F.coalesce(F.col("future_revenue"), F.lit(0.0))))
@@ -79,7 +85,10 @@ def value_model(seed: int = 7) -> Pipeline:
 
 def predict_customer_value(order_lines: DataFrame, stg_customers: DataFrame,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Forecast completed revenue over the next 90 days for every customer with history."""
+    """Forecast completed revenue over the next 90 days for every customer.
+
+    Without an order so far, lifetime revenue is zero and days_since_last_order NULL.
+    """
     lines = attributable_lines(order_lines)
     train_cutoff = as_of - dt.timedelta(days=HORIZON_DAYS)
     model = value_model().fit(training_examples(lines, stg_customers, train_cutoff))
@@ -89,8 +98,8 @@ def predict_customer_value(order_lines: DataFrame, stg_customers: DataFrame,
     out = scored.join(history, "customer_id", "left").select(
         "customer_id",
         F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("predicted_revenue_90d"),
-        cents_to_usd("_cents").alias("lifetime_revenue_usd"),
-        F.col("recency_days").cast("long").alias("days_since_last_order"),
+        cents_to_usd(F.coalesce("_cents", F.lit(0))).alias("lifetime_revenue_usd"),
+        F.when(F.col("orders") > 0, F.col("recency_days")).cast("long").alias("days_since_last_order"),
         F.col("orders").cast("long").alias("total_orders"))
     return out
 

@@ -30,7 +30,7 @@ def test_customer_value_beats_constant_on_held_out_quarter(pipe):
     mean = sum(logs) / len(logs)
     model_err = sum(abs(math.log1p(r.predicted_revenue_90d) - a) for r, a in zip(rows, logs))
     constant_err = sum(abs(mean - a) for a in logs)
-    assert len(rows) > 100
+    assert len(rows) > 100 and len(rows) == pipe.stg_customers.count()
     assert model_err < constant_err
 
 
