@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martcraft.llm.rows import known_id
 from martcraft.session import stored
 
 BLOCK_BYTES = 1 << 20
@@ -40,7 +41,10 @@ class Block:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Store ``docs`` (doc_id, text) as rows (block, ids, sizes, packed); null texts are empty."""
+    """Store ``docs`` (doc_id, text) as rows (block, ids, sizes, packed).
+
+    Null texts are empty, missing ids stand as NO_ID.
+    """
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
     def row(number: int, ids: list, texts: list) -> pa.RecordBatch:
@@ -62,7 +66,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         if ids:
             yield row(number, ids, texts)
 
-    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
+    return stored(docs.select(known_id().alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
                   .mapInArrow(run, "block long, ids array<long>, sizes array<long>, packed binary"))
 
 

@@ -38,14 +38,19 @@ def _unescaped_role(role: Column) -> Column:
     return unescaped(F.replace(role, F.lit("&#10;"), F.lit("\n")))
 
 
+def _place() -> Column:
+    return F.struct("parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, branch, id, depth) for every message on the best paths of each tree.
 
-    ``messages`` has tree, id (unique in its tree), parent and score.  A message whose
+    ``messages`` has tree, id, parent and score.  Of messages that share tree and id the one
+    with the smallest parent and score counts; those without either lie on no path.  A message whose
     parent is null or missing is a root; messages in a circle of replies have no root and
     lie on no path.  A path's score is the sum of its messages'; ties go to the smaller leaf.
     """
-    nodes = stored(messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score")))
+    nodes = stored(messages.groupBy("tree", "id").agg(F.min(_place()).alias("place")).select("tree", "id", "place.*"))
     known = nodes.select("tree", F.col("id").alias("up"))
     reach = stored(nodes.withColumn("up", F.col("parent")).join(known, ["tree", "up"], "left_semi")
                    .select("tree", "id", "up", "score")
@@ -77,11 +82,13 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     """(tree, branch, formatted, loss_mask): one conversation per chosen path.
 
     ``messages`` has tree, id, parent, score, role and text; null roles and texts count as
-    empty.  loss_mask holds (start, length) in code points of ``formatted`` for the texts
+    empty, and messages without a tree form one.  Repeated messages count once.  loss_mask holds (start, length) in code points of ``formatted`` for the texts
     of ``learned_role``.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    turn = messages.select("tree", "id", (role == learned_role).alias("learned"), F.concat(
+    messages = messages.withColumn("tree", F.struct("tree"))  # a struct is never null, so joins find it
+    own = messages.groupBy("tree", "id").agg(F.min(F.struct(_place(), "role", "text")).alias("m")).select("tree", "id", "m.role", "m.text")
+    turn = own.select("tree", "id", (role == learned_role).alias("learned"), F.concat(
         F.lit(OPEN), _escaped_role(role), F.lit("\n")).alias("head"), escaped(F.coalesce("text", F.lit(""))).alias("body"))
     turns = best_paths(messages, branches).join(turn, ["tree", "id"])
     size = F.length("head") + F.length("body") + len(CLOSE)
@@ -89,7 +96,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     turns = turns.withColumn("start", before)
     listed = F.array_sort(F.collect_list(F.struct("depth", "learned", "start", "head", "body")))
     return turns.groupBy("tree", "branch").agg(listed.alias("turns")).select(
-        "tree", "branch",
+        "tree.tree", "branch",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(CLOSE))), "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: F.struct(
             t["start"].alias("start"), F.length(t["body"]).alias("length"))).alias("loss_mask"))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martcraft.llm.rows import known_id, numbered, with_missing_ids
 from martcraft.session import stored
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -89,14 +90,15 @@ def round_pairs(ids: list[int], sizes: list[int], parts: list[int], seed: int) -
 
 
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = 1.5, most_copies: float = 2.0,
-        seed: int = 0, bucket_rows: int = 4096) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for every document.
+        seed: int = 0, bucket_rows: int = 4096, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, size, source_size, target, taken) for every document, and the ``carried`` columns.
 
     ``docs`` has doc_id, source and text.  taken counts words with repeats: a multiple of
     size for all documents but one per source.  Null and blank texts have size 0 and
-    nothing is taken of them; documents without a source form a source of their own.
+    nothing is taken of them; documents without a source form a source of their own.  Rows
+    may share a doc_id or lack one; each is rounded by itself.
     """
-    sized = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
+    sized = stored(docs.select(known_id().alias("doc_id"), *carried, F.col("source").cast("string"),
                                word_count(F.col("text")).cast("long").alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, budget, most_copies)
@@ -108,12 +110,12 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = 1.5, most_cop
     share = F.col("target") / F.col("source_size")
     whole = F.coalesce(F.floor(share), F.lit(0)).cast("long")
     rows = rows.select(
-        "doc_id", "source_key", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"), "size",
+        "doc_id", *carried, "source_key", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"), "size",
         "source_size", "target", whole.alias("copies"),
         F.coalesce(F.round((share - whole) * F.col("size") * UNITS), F.lit(0)).cast("long").alias("part"))
 
     def pair(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "size"], kind="stable")
+        group = group.sort_values(["doc_id", "size", *carried], kind="stable")
         return group.assign(part=round_pairs(group["doc_id"].tolist(), (group["size"] * UNITS).tolist(),
                                              group["part"].tolist(), seed))
 
@@ -126,8 +128,8 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = 1.5, most_cop
         merged = level.where(unsettled).withColumn("bucket", F.floor(F.col("bucket") / TREE_WIDTH))
         level = stored(merged.groupBy("source_key", "bucket").applyInPandas(pair, rows.schema))
     taken = F.col("copies") * F.col("size") + F.round(F.col("part") / UNITS).cast("long")
-    return reduce(DataFrame.union, settled, level).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return with_missing_ids(reduce(DataFrame.union, settled, level).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), *carried))
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -141,13 +143,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The one document per source that is taken in part is cut after its last taken word.
     """
-    taken = mix(docs, **options).where("taken > 0").select("doc_id", "size", "taken")
+    rows = numbered(docs)
+    taken = mix(rows.select("row_id", "row.doc_id", "row.source", "row.text"), carried=("row_id",), **options) \
+        .where("taken > 0").select("row_id", "size", "taken")
     whole = F.floor(F.col("taken") / F.col("size")).cast("int")
     rest = F.col("taken") % F.col("size")
     parts = F.concat(F.array_repeat(F.lit(0).cast("long"), whole),
                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct(*docs.columns).alias("row"))
-    copies = rows.join(taken, "doc_id").select("row", F.explode(parts).alias("words"))
+    copies = rows.join(taken, "row_id").select("row", F.explode(parts).alias("words"))
     text = F.when(F.col("words") == 0, F.col("row.text")).otherwise(first_words(F.col("row.text"), F.col("words")))
     return copies.select(*[text.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 

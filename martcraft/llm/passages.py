@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.llm.blocks import (QUESTION, Block, Rolling, answered, bucket_count, first_keys, for_each_block,
                                   key_index, mixed, questions, repeats, surviving, text_blocks)
+from martcraft.llm.rows import with_missing_ids
 
 #: Shortest windows of the search; shorter ones repeat by chance.
 LEAST_WORDS = 5
@@ -82,9 +83,10 @@ def lowest_document(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256) for every document.
 
-    ``docs`` has doc_id (unique) and text.  A word goes if a window that covers it also
+    ``docs`` has doc_id and text.  A word goes if a window that covers it also
     starts in a document with a smaller doc_id; windows are judged on the input.  Repeats
-    within one document stay.  Null and blank texts have no words.  kept_sha256 is the
+    within one document, or between rows with the same doc_id, stay; rows without one come
+    after all others.  Null and blank texts have no words.  kept_sha256 is the
     digest of the remaining words, joined by single spaces.
     """
     lengths, blocks = level_lengths(window), text_blocks(docs)
@@ -129,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             [pa.array(block.ids), pa.array(np.diff(bounds)), pa.array(total[bounds[1:]] - total[bounds[:-1]]),
              pa.array(digests, pa.string())], [c.split()[0] for c in RESULT.split(", ")])
 
-    return for_each_block(blocks, cut, RESULT)
+    return with_missing_ids(for_each_block(blocks, cut, RESULT))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martcraft.llm.rows import numbered
 from martcraft.session import stored
 
 #: Patterns by kind, in the order of the result.  Runs are matched as a whole, from where
@@ -94,13 +95,13 @@ def _near_terms(text: Column, span: Column) -> Column:
 def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     """(value, term) pairs where the term gives the protected value away.
 
-    ``near`` has a row (doc_id, value, term, ...) per term near a value, ``texts`` the column
+    ``near`` has a row (row_id, value, term, ...) per term near a value, ``texts`` the column
     text of all documents, over which a term's frequency is counted.
     """
-    pairs = near.select("doc_id", "value", "term").distinct()
+    pairs = near.select("row_id", "value", "term").distinct()
     together = pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")) \
         .where(F.col("both") >= LEAST_DOCUMENTS)
-    value_counts = near.select("doc_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    value_counts = near.select("row_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     terms = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     term_counts = texts.select(F.explode(terms).alias("word")).groupBy(F.xxhash64("word").alias("term")) \
         .agg(F.count(F.lit(1)).alias("with_term"))
@@ -114,19 +115,26 @@ def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
 def private_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every document; spans are (kind, start, end), kinds as in KINDS.
 
-    ``docs`` has doc_id (unique) and text.  Null and empty texts have no spans.  Spans of
-    different kinds may overlap; added terms never replace those found by patterns.
+    ``docs`` has doc_id, which may be missing or repeated, and text.  Null and empty texts
+    have no spans.  Spans of different kinds may overlap; added terms never replace those
+    found by patterns.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return _row_spans(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")) \
+        .select("doc_id", "spans")
+
+
+def _row_spans(docs: DataFrame) -> DataFrame:
+    """(row_id, doc_id, spans) from rows (row_id, doc_id, text)."""
+    docs = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     base = docs.withColumn("base", personal_spans(F.col("text")))
     around = F.flatten(F.transform("base", lambda s: _near_terms(F.col("text"), s)))
-    found = stored(base.select("doc_id", "base", F.when(F.size("base") > 0, around).alias("near")))
-    near = found.where(F.size("near") > 0).select("doc_id", F.inline("near"))
-    added = near.join(revealing_terms(near, docs), ["value", "term"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(
+    found = stored(base.select("row_id", "doc_id", "base", F.when(F.size("base") > 0, around).alias("near")))
+    near = found.where(F.size("near") > 0).select("row_id", F.inline("near"))
+    added = near.join(revealing_terms(near, docs), ["value", "term"]).groupBy("row_id").agg(F.array_sort(F.collect_set(
         F.struct(F.lit(len(PATTERNS)).alias("kind"), "start", "end"))).alias("added"))
     plain = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    return found.join(added, "doc_id", "left").select("doc_id", F.concat(plain, F.coalesce("added", none)).alias("spans"))
+    return found.join(added, "row_id", "left").select("row_id", "doc_id", F.concat(plain, F.coalesce("added", none)).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:
@@ -140,8 +148,9 @@ def sanitized_documents(docs: DataFrame) -> DataFrame:
     Of overlapping spans the union is replaced, under the name of the first.
     """
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    spans = private_spans(docs).where(F.size("spans") > 0)
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(spans, "doc_id", "left")
+    rows = numbered(docs)
+    spans = _row_spans(rows.select("row_id", "row.doc_id", "row.text")).where(F.size("spans") > 0)
+    rows = rows.withColumn("text", F.col("row.text")).join(spans.select("row_id", "spans"), "row_id", "left")
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substr("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))

@@ -32,11 +32,12 @@ FOUND = "query_id long, vec_id long, score long"
 def whole_components(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, parts): components times ``scale``, rounded down.
 
-    Vectors that are null, or hold a null or non-finite component, are left out.
+    Vectors that are null, or hold a null or non-finite component, are left out,
+    and so are rows without a vec_id, which no result could name.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(x.isNotNull() & F.coalesce(finite, F.lit(False))).select(
+    return vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & F.coalesce(finite, F.lit(False))).select(
         F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale)).alias("parts"))
 
 
@@ -111,11 +112,12 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k best other rows.
 
-    ``vectors`` has vec_id (unique) and embedding; ``is_query`` is a condition on vec_id.
+    ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id.
     Only vectors of equal length are compared.  A query with fewer candidates gets them all.
+    Of query rows that share a vec_id the smallest vector asks; as candidates all rows count.
     """
     rows = stored(whole_components(vectors))
-    queries = rows.where(is_query)
+    queries = stored(rows.where(is_query).groupBy("vec_id").agg(F.min("parts").alias("parts")))
     blocks = math.ceil(queries.count() / QUERY_BLOCK)
     results = []
     for block in range(blocks):

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.llm.components import connected_components
+from martcraft.llm.rows import known_id, numbered
 from martcraft.session import stored
 
 HASH_SEED = 42
@@ -188,20 +189,37 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
-    ``docs`` has doc_id (unique) and text; other columns are ignored.  A component
+    ``docs`` has doc_id and text; other columns are ignored.  A component
     holds all documents reachable over links of at most ``max_bits`` differing bits and
     is named by its smallest doc_id.  Null and empty texts have fingerprint zero and are
-    linked like any other; equal texts always share a component; no rows, no result.
+    linked like any other; equal texts always share a component; no rows, no result.  Rows
+    may share a doc_id or lack one; a component without any has a null name.
     """
     prints = stored(fingerprints(docs, shingle_words))
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id")))
-    component = connected_components(fingerprint_links(distinct, max_bits))
-    named = (distinct.join(component, distinct.doc_id == component.a, "left")
-             .select("fp", F.coalesce("component", "doc_id").alias("component_id")))
+    # In the links fingerprints stand for themselves, as ids may be missing or repeated.
+    component = connected_components(fingerprint_links(distinct.select("fp", F.col("fp").alias("doc_id")), max_bits))
+    rooted = (distinct.join(component, distinct.fp == component.a, "left")
+              .select("fp", "doc_id", F.coalesce("component", "fp").alias("root")))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root") \
+        .select("fp", "component_id")
     return prints.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, columns unchanged.
+
+    The row with the smallest doc_id stays; rows without one stay only if no other can.
+    """
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "row.text"), shingle_words, max_bits)
+    ids = rows.select("row_id", known_id("row.doc_id").alias("id"))
+    first = ids.join(groups, ids.row_id == groups.doc_id).groupBy("component_id") \
+        .agg(F.min(F.struct("id", "row_id")).alias("first")).select("first.row_id")
+    return rows.join(first, "row_id", "left_semi").select("row.*")
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table in ``folder``."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.llm.blocks import (QUESTION, Block, Rolling, answered, bucket_count, first_keys, for_each_block,
                                   mixed, questions, repeats, surviving, text_blocks)
+from martcraft.llm.rows import with_missing_ids
 
 LENGTH = 100
 PROBE = 32
@@ -127,11 +128,21 @@ class Octets:
         return np.flatnonzero(np.cumsum(fits) > 0)
 
 
+def beyond_head(heads: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each entry of a sorted group stands at a later place than the group's head.
+
+    Rows with the same doc_id can have equal places; neither is then earlier.
+    """
+    head = np.maximum.accumulate(np.where(heads, np.arange(heads.size), 0))
+    return (docs != docs[head]) | (places != places[head])
+
+
 def fragments(block: Block, answers: list[bytes]) -> tuple:
     """The block's fragments, one per anchor, with the first and last window around each.
 
     Returns anchor positions, first and last window starts, a sort order by anchor hash,
-    and which fragments, in that order, are the first of their kind in the block.
+    which fragments, in that order, are the first of their kind in the block, and which
+    stand later than the first.
     """
     octets = Octets(block)
     starts, _ = surviving(octets, [PROBE, LENGTH], answers)
@@ -146,15 +157,17 @@ def fragments(block: Block, answers: list[bytes]) -> tuple:
     last = starts[np.r_[new[1:], starts.size] - 1] if new.size else new
     anchors, first, keys = anchors[new], starts[new], best[new]
     kinds = octets.rolling.of(first, last + LENGTH) + (anchors - first).astype(np.uint64)
-    docs = block.ids[np.searchsorted(block.bounds, anchors, side="right") - 1]
-    order = np.lexsort((anchors, docs, kinds, keys))
+    text = np.searchsorted(block.bounds, anchors, side="right") - 1
+    docs, places = block.ids[text], anchors - block.bounds[text]
+    order = np.lexsort((places, docs, kinds, keys))
     heads = np.r_[True, (kinds[order][1:] != kinds[order][:-1]) | (keys[order][1:] != keys[order][:-1])] if new.size else new
-    return anchors, first, last, keys, docs, order, heads.astype(bool)
+    heads = heads.astype(bool)
+    return anchors, first, last, keys, docs, order, heads, beyond_head(heads, docs[order], places[order])
 
 
 def described(block: Block, parts: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Sorted anchor hashes and FRAGMENT records of the first fragments of each kind."""
-    anchors, first, last, keys, docs, order, heads = parts
+    anchors, first, last, keys, docs, order, heads, _ = parts
     chosen = order[heads]
     records = np.zeros(chosen.size, FRAGMENT)
     at, text = anchors[chosen], np.searchsorted(block.bounds, anchors[chosen], side="right") - 1
@@ -192,8 +205,10 @@ def equal_windows(anchors: np.ndarray, found: np.ndarray) -> np.ndarray:
         same &= text[order[1:] + step] == text[order[:-1] + step]
     group = np.empty(fragment.size, np.int64)
     group[window[order]] = np.cumsum(np.r_[True, ~same])[:order.size]
-    ranked = np.lexsort((found["place"][fragment] - lead, found["doc"][fragment], group))
-    later = ranked[1:][group[ranked][1:] == group[ranked][:-1]]
+    docs, places = found["doc"][fragment], found["place"][fragment] - lead
+    ranked = np.lexsort((places, docs, group))
+    heads = np.r_[True, group[ranked][1:] != group[ranked][:-1]]
+    later = ranked[beyond_head(heads, docs[ranked], places[ranked])]
     bits = np.zeros(count, np.uint16)
     np.bitwise_or.at(bits, fragment[later], (1 << lead[later]).astype(np.uint16))
     return bits
@@ -212,7 +227,6 @@ def earlier_windows(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
         kind = mixed(kind + column)
     order = np.lexsort((found["place"], found["doc"], kind))
     head = np.r_[True, kind[order][1:] != kind[order][:-1]]
-    replies[order[~head]] = EVERY_WINDOW  # the whole fragment stands earlier
     firsts = order[head]
     firsts = firsts[np.argsort(keys[firsts], kind="stable")]
     _, anchor, counts = np.unique(keys[firsts], return_inverse=True, return_counts=True)
@@ -223,15 +237,19 @@ def earlier_windows(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
         part = firsts[start:end]
         replies[part] = equal_windows(anchor[start:end] - anchor[start], found[part])
         start = end
+    later = beyond_head(head, found["doc"][order], found["place"][order])
+    of_head = replies[order[head]][np.cumsum(head) - 1]
+    replies[order] = np.where(later, EVERY_WINDOW, of_head)  # later: the whole fragment stands earlier
     return replies
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every document.
 
-    ``docs`` has doc_id (unique) and text.  A byte goes if a string of LENGTH bytes that
+    ``docs`` has doc_id and text.  A byte goes if a string of LENGTH bytes that
     covers it also starts earlier: in a document with a smaller doc_id, or further ahead in
-    the same one.  Strings never reach across texts and are judged on the input.  A null or
+    the same one.  Rows with the same doc_id count as one document, in which equal places are
+    not earlier; rows without one come after all others.  Strings never reach across texts and are judged on the input.  A null or
     empty text has no bytes.  n_spans counts the removed runs, kept_sha256 digests the rest.
     """
     blocks = text_blocks(docs)
@@ -244,9 +262,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         yield from questions(block.number, buckets, *described(block, fragments(block, answers)))
 
     def cut(block: Block, answers: list[bytes]) -> Iterator[pa.RecordBatch]:
-        anchors, first, last, _, _, order, heads = fragments(block, answers[:1])
-        bits = np.full(anchors.size, EVERY_WINDOW, np.uint16)  # of later copies in this block
-        bits[order[heads]] = np.frombuffer(answers[1], np.uint16)
+        anchors, first, last, _, _, order, heads, later = fragments(block, answers[:1])
+        bits = np.empty(anchors.size, np.uint16)
+        bits[order] = np.where(later, EVERY_WINDOW, np.frombuffer(answers[1], np.uint16)[np.cumsum(heads) - 1])
         size = block.data.size
         depth = np.zeros(size + LENGTH + 1, np.int32)
         for lead in range(MARGIN + 1):
@@ -270,7 +288,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     blocks = answered(blocks, for_each_block(blocks, probe, QUESTION), bool, repeats)
     blocks = answered(blocks, for_each_block(blocks, describe, QUESTION), FRAGMENT, earlier_windows)
-    return for_each_block(blocks, cut, RESULT)
+    return with_missing_ids(for_each_block(blocks, cut, RESULT))
 
 
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:
