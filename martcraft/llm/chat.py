@@ -46,9 +46,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, branch, id, depth) for every message on the best paths of each tree.
 
     ``messages`` has tree, id, parent and score.  Of messages that share tree and id the one
-    with the smallest parent and score counts; those without either lie on no path.  A message whose
-    parent is null or missing is a root; messages in a circle of replies have no root and
-    lie on no path.  A path's score is the sum of its messages'; ties go to the smaller leaf.
+    with the smallest parent and score counts; messages without tree or id lie on no path.
+    A message whose parent is null or missing is a root; messages in a circle of replies have
+    no root and lie on no path.  A path's score is the sum of its messages'; ties go to the
+    smaller leaf.
     """
     nodes = stored(messages.groupBy("tree", "id").agg(F.min(_place()).alias("place")).select("tree", "id", "place.*"))
     known = nodes.select("tree", F.col("id").alias("up"))
@@ -82,12 +83,13 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     """(tree, branch, formatted, loss_mask): one conversation per chosen path.
 
     ``messages`` has tree, id, parent, score, role and text; null roles and texts count as
-    empty, and messages without a tree form one.  Repeated messages count once.  loss_mask holds (start, length) in code points of ``formatted`` for the texts
-    of ``learned_role``.
+    empty, and messages without a tree form one.  Repeated messages count once.  loss_mask
+    holds (start, length) in code points of ``formatted`` for the texts of ``learned_role``.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     messages = messages.withColumn("tree", F.struct("tree"))  # a struct is never null, so joins find it
-    own = messages.groupBy("tree", "id").agg(F.min(F.struct(_place(), "role", "text")).alias("m")).select("tree", "id", "m.role", "m.text")
+    own = messages.groupBy("tree", "id").agg(F.min(F.struct(_place(), "role", "text")).alias("message")) \
+        .select("tree", "id", "message.role", "message.text")
     turn = own.select("tree", "id", (role == learned_role).alias("learned"), F.concat(
         F.lit(OPEN), _escaped_role(role), F.lit("\n")).alias("head"), escaped(F.coalesce("text", F.lit(""))).alias("body"))
     turns = best_paths(messages, branches).join(turn, ["tree", "id"])

@@ -246,11 +246,12 @@ def earlier_windows(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every document.
 
-    ``docs`` has doc_id and text.  A byte goes if a string of LENGTH bytes that
-    covers it also starts earlier: in a document with a smaller doc_id, or further ahead in
-    the same one.  Rows with the same doc_id count as one document, in which equal places are
-    not earlier; rows without one come after all others.  Strings never reach across texts and are judged on the input.  A null or
-    empty text has no bytes.  n_spans counts the removed runs, kept_sha256 digests the rest.
+    ``docs`` has doc_id and text.  A byte goes if a string of LENGTH bytes that covers it also
+    starts earlier: in a document with a smaller doc_id, or further ahead in the same one.
+    Rows with the same doc_id count as one document, in which equal places are not earlier;
+    rows without one come after all others.  Strings never reach across texts and are judged
+    on the input.  A null or empty text has no bytes.  n_spans counts the removed runs,
+    kept_sha256 digests the rest.
     """
     blocks = text_blocks(docs)
     buckets = bucket_count(blocks)
