@@ -5,7 +5,7 @@ them is not enough where the words around them point to the same person: a term
 hardly ever occurs without a protected value carries nearly all of its information.  The
 share is estimated from the corpus, as the pointwise mutual information of term and value
 over the information of the value alone, and terms above a disclosure threshold are
-removed too wherever they stand near that value.  Everything runs as column expressions.
+removed too, wherever they stand in any text.  Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: Without these characters a text has no match; looking for them first is cheap.
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
-LETTERS = r"(?<=[^\p{L}])\p{L}{3,}+(?=[^\p{L}])"
-CONTEXT_CHARS = 64
-#: A term is removed near a value if it carries this share of the value's information, as
-#: seen in at least so many documents.
+WORD = r"\p{L}{3,}+"
+#: A term is removed if it carries this share of a value's information, as seen in at least
+#: so many documents.
 DISCLOSED_SHARE, LEAST_DOCUMENTS = 0.9, 3
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -80,36 +79,48 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*[_spans_of(text, number, kind) for number, kind in enumerate(PATTERNS)])
 
 
-def _near_terms(text: Column, span: Column) -> Column:
-    """Terms around a span as (value, term, start, end)."""
-    def side(begin: Column, length: Column) -> Column:
-        words = matches(F.substr(text, begin + 1, length), LETTERS)
-        return F.transform(words, lambda w: F.struct(
-            span["value"].alias("value"), F.xxhash64(F.lower(w["value"])).alias("term"),
-            (begin + w["start"]).alias("start"), (begin + w["end"]).alias("end")))
+def _term(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
 
-    left = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    return F.concat(side(left, span["start"] - left), side(span["end"], F.lit(CONTEXT_CHARS)))
 
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), _term))
 
-def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """(value, term) pairs where the term gives the protected value away.
 
-    ``near`` has a row (row_id, value, term, ...) per term near a value, ``texts`` the column
-    text of all documents, over which a term's frequency is counted.
+def _places(text: Column, terms: Column) -> Column:
+    """Where words of ``text`` are among ``terms``, as (start, end)."""
+    words = F.arrays_zip(F.split(text, WORD).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("word"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("places"))
+
+    def add(seen: Column, part: Column) -> Column:
+        begin = seen["at"] + F.length(part["gap"])
+        end = begin + F.coalesce(F.length(part["word"]), F.lit(0))
+        place = F.array(F.struct(begin.alias("start"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(F.array_contains(terms, _term(part["word"])), F.concat(seen["places"], place))
+                        .otherwise(seen["places"]).alias("places"))
+
+    listed = F.transform(words, lambda p: F.struct(p["gap"].alias("gap"), p["word"].alias("word")))
+    return F.aggregate(listed, start, add)["places"]
+
+
+def revealing_terms(private: DataFrame, texts: DataFrame) -> DataFrame:
+    """The terms that give a protected value away.
+
+    ``private`` has the distinct values and terms of each document with a protected value,
+    ``texts`` the column text of all documents, over which a term's frequency is counted.
     """
-    pairs = near.select("row_id", "value", "term").distinct()
-    together = pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")) \
-        .where(F.col("both") >= LEAST_DOCUMENTS)
-    value_counts = near.select("row_id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    terms = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    term_counts = texts.select(F.explode(terms).alias("word")).groupBy(F.xxhash64("word").alias("term")) \
+    values = private.select(F.explode("values").alias("value"), "terms")
+    together = values.select("value", F.explode("terms").alias("term")).groupBy("value", "term") \
+        .agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_DOCUMENTS)
+    value_counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    term_counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term") \
         .agg(F.count(F.lit(1)).alias("with_term"))
     total = texts.count()
     shared = F.log(F.col("both") * F.lit(float(total)) / F.col("with_term") / F.col("with_value"))
     alone = F.log(F.lit(float(total)) / F.col("with_value"))
     return together.join(value_counts, "value").join(term_counts, "term") \
-        .where((alone > 0) & (shared >= alone * DISCLOSED_SHARE)).select("value", "term")
+        .where((alone > 0) & (shared >= alone * DISCLOSED_SHARE)).select("term").distinct()
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -119,22 +130,26 @@ def private_spans(docs: DataFrame) -> DataFrame:
     have no spans.  Spans of different kinds may overlap; added terms never replace those
     found by patterns.
     """
-    return _row_spans(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")) \
-        .select("doc_id", "spans")
+    rows = numbered(docs.select("doc_id", "text"))
+    return _row_spans(rows.select("row_id", "row.doc_id", "row.text")).select("doc_id", "spans")
 
 
 def _row_spans(docs: DataFrame) -> DataFrame:
-    """(row_id, doc_id, spans) from rows (row_id, doc_id, text)."""
+    """(row_id, doc_id, spans) from stored rows (row_id, doc_id, text)."""
     docs = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    base = docs.withColumn("base", personal_spans(F.col("text")))
-    around = F.flatten(F.transform("base", lambda s: _near_terms(F.col("text"), s)))
-    found = stored(base.select("row_id", "doc_id", "base", F.when(F.size("base") > 0, around).alias("near")))
-    near = found.where(F.size("near") > 0).select("row_id", F.inline("near"))
-    added = near.join(revealing_terms(near, docs), ["value", "term"]).groupBy("row_id").agg(F.array_sort(F.collect_set(
-        F.struct(F.lit(len(PATTERNS)).alias("kind"), "start", "end"))).alias("added"))
+    found = stored(docs.withColumn("base", personal_spans(F.col("text"))).select(
+        "row_id", "doc_id", "base", F.when(F.size("base") > 0, _terms(F.col("text"))).alias("terms")))
+    private = found.where(F.size("base") > 0).select(
+        F.array_distinct(F.transform("base", lambda s: s["value"])).alias("values"), "terms")
+    revealing = stored(revealing_terms(private, docs))
+    revealed = stored(docs.select("row_id", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term", "left_semi")
+                      .groupBy("row_id").agg(F.collect_list("term").alias("revealed")))
+    places = docs.join(revealed, "row_id").select("row_id", _places(F.col("text"), F.col("revealed")).alias("places"))
+    outside = F.filter("places", lambda p: ~F.exists("base", lambda s: (s["start"] <= p["start"]) & (p["end"] <= s["end"])))
+    added = F.transform(outside, lambda p: F.struct(F.lit(len(PATTERNS)).alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
     plain = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    return found.join(added, "row_id", "left").select("row_id", "doc_id", F.concat(plain, F.coalesce("added", none)).alias("spans"))
+    return found.join(places, "row_id", "left").select("row_id", "doc_id", F.concat(plain, F.coalesce(added, none)).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:

@@ -211,6 +211,17 @@ def test_revealing_terms_are_removed_near_their_value(spark):
     assert cleaned[12] == "note 2 about weather and then more"
 
 
+def test_revealing_terms_are_removed_wherever_they_stand(spark):
+    """The made-up nickname stands far from the address, and in a text without it."""
+    far = "plain words " * 20
+    rows = [(i, f"{i} jo@mail.example {far}Zorblatt {far}") for i in range(5)] + [(5, f"{far}as zorblatt said")]
+    rows += [(10 + i, f"{i} {far}as said") for i in range(50)]
+    cleaned = {r.doc_id: r.text for r in privacy.sanitized_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned[0] == f"0 [EMAIL] {far}[TERM] {far}"
+    assert cleaned[5] == f"{far}as [TERM] said"
+    assert cleaned[10] == f"0 {far}as said"
+
+
 @pytest.mark.parametrize("operator", [quality.kept_documents, privacy.sanitized_documents])
 def test_filtered_documents_keep_their_columns(docs, rows, operator):
     """No text here holds personal data, so texts stay as they are."""
