@@ -27,9 +27,9 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: Without these characters a text has no match; looking for them first is cheap.
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
-WORD = r"\p{L}{3,}+"
+WORD = r"\p{L}[\p{L}\p{M}]*+"
 #: A term is removed if it carries this share of a value's information, as seen in at least
-#: so many documents.
+#: so many documents.  In fewer, a name looks like any other rare word of the same text.
 DISCLOSED_SHARE, LEAST_DOCUMENTS = 0.9, 3
 SPANS = "array<struct<start:int,end:int,value:string>>"
 

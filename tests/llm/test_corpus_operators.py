@@ -222,6 +222,15 @@ def test_revealing_terms_are_removed_wherever_they_stand(spark):
     assert cleaned[10] == f"0 {far}as said"
 
 
+def test_revealing_terms_can_be_short_and_begin_or_end_a_text(spark):
+    """Both names are made up."""
+    rows = [(i, f"Qü <jo@mail.example> wrote note {i} to Zorblatt") for i in range(5)]
+    rows += [(10 + i, f"he wrote note {i} to me") for i in range(50)]
+    cleaned = {r.doc_id: r.text for r in privacy.sanitized_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned[0] == "[TERM] <[EMAIL]> wrote note 0 to [TERM]"
+    assert cleaned[10] == "he wrote note 0 to me"
+
+
 @pytest.mark.parametrize("operator", [quality.kept_documents, privacy.sanitized_documents])
 def test_filtered_documents_keep_their_columns(docs, rows, operator):
     """No text here holds personal data, so texts stay as they are."""
