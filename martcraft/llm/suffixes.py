@@ -6,6 +6,8 @@ that all copies of a 100-byte string meet under one anchor.  What surrounds the
 bytes at most on either side, decides which of its 100-byte strings are equal: the task that
 holds an anchor writes each distinct surrounding as a short text with the anchor as a single
 letter, builds one suffix array over them, and reads equal strings off neighbouring suffixes.
+An anchor at the edge of a very common passage has other surroundings in nearly every document.
+Its 100-byte strings are dealt by content to many smaller groups, in which equal ones still meet.
 
 The suffix array is built in two linear phases.  The first groups suffixes by their longest
 Lyndon prefix, from the highest group down; pointers to the previous smaller suffix tell
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martcraft.llm.blocks import (QUESTION, Block, Rolling, answered, bucket_count, first_keys, for_each_block,
                                   mixed, questions, repeats, surviving, text_blocks)
@@ -32,6 +35,11 @@ MARGIN = 14
 ANCHOR = LENGTH - MARGIN
 EVERY_WINDOW = (1 << (MARGIN + 1)) - 1
 FRAGMENTS_AT_ONCE = 8192
+#: One of so many blocks is looked at to find crowded anchors.
+BLOCKS_PER_SAMPLE = 8
+#: Hashes of crowded anchors in ascending order, and into how many groups each is dealt.
+Crowded = tuple[np.ndarray, np.ndarray]
+NOT_CROWDED: Crowded = (np.empty(0, np.uint64), np.empty(0, np.uint64))
 #: What a block tells about a fragment: its first place, how far it reaches to either side of
 #: the anchor, and the bytes there.
 FRAGMENT = np.dtype([("doc", "<i8"), ("place", "<i8"), ("before", "u1"), ("after", "u1"),
@@ -137,12 +145,13 @@ def beyond_head(heads: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.n
     return (docs != docs[head]) | (places != places[head])
 
 
-def fragments(block: Block, answers: list[bytes]) -> tuple:
+def fragments(block: Block, answers: list[bytes], crowded: Crowded) -> tuple:
     """The block's fragments, one per anchor, with the first and last window around each.
 
-    Returns anchor positions, first and last window starts, a sort order by anchor hash,
-    which fragments, in that order, are the first of their kind in the block, and which
-    stand later than the first.
+    Around a crowded anchor each window is a fragment, with a key that depends on its content.
+    Returns anchor positions, first and last window starts, keys, documents, kinds, a sort
+    order by key, which fragments, in that order, are the first of their kind in the block,
+    and which stand later than the first.
     """
     octets = Octets(block)
     starts, _ = surviving(octets, [PROBE, LENGTH], answers)
@@ -153,7 +162,11 @@ def fragments(block: Block, answers: list[bytes]) -> tuple:
         less = other < best
         best[less], shift[less] = other[less], step
     anchors = starts + shift
-    new = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if starts.size else np.empty(0, np.int64)
+    best = mixed(best)  # the smallest hashes would crowd the first buckets
+    dealt = np.isin(best, crowded[0])
+    windows = octets.rolling.of(starts[dealt], starts[dealt] + LENGTH)
+    best[dealt] = mixed(best[dealt] + windows % crowded[1][np.searchsorted(crowded[0], best[dealt])])
+    new = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | dealt[1:]]) if starts.size else np.empty(0, np.int64)
     last = starts[np.r_[new[1:], starts.size] - 1] if new.size else new
     anchors, first, keys = anchors[new], starts[new], best[new]
     kinds = octets.rolling.of(first, last + LENGTH) + (anchors - first).astype(np.uint64)
@@ -162,12 +175,12 @@ def fragments(block: Block, answers: list[bytes]) -> tuple:
     order = np.lexsort((places, docs, kinds, keys))
     heads = np.r_[True, (kinds[order][1:] != kinds[order][:-1]) | (keys[order][1:] != keys[order][:-1])] if new.size else new
     heads = heads.astype(bool)
-    return anchors, first, last, keys, docs, order, heads, beyond_head(heads, docs[order], places[order])
+    return anchors, first, last, keys, docs, kinds, order, heads, beyond_head(heads, docs[order], places[order])
 
 
 def described(block: Block, parts: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Sorted anchor hashes and FRAGMENT records of the first fragments of each kind."""
-    anchors, first, last, keys, docs, order, heads, _ = parts
+    anchors, first, last, keys, docs, _, order, heads, _ = parts
     chosen = order[heads]
     records = np.zeros(chosen.size, FRAGMENT)
     at, text = anchors[chosen], np.searchsorted(block.bounds, anchors[chosen], side="right") - 1
@@ -182,6 +195,26 @@ def described(block: Block, parts: tuple) -> tuple[np.ndarray, np.ndarray]:
     return keys[chosen], records
 
 
+def crowded_anchors(blocks: DataFrame) -> Crowded:
+    """Anchors with more different fragments than go together, estimated from some blocks.
+
+    The estimate only decides how windows are grouped; any gives the same result.
+    """
+    def kinds(block: Block, answers: list[bytes]) -> Iterator[pa.RecordBatch]:
+        _, _, _, keys, _, kinds, order, heads, _ = fragments(block, answers, NOT_CROWDED)
+        first = order[heads]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(kinds[first].view(np.int64))],
+                                         ["anchor", "kind"])
+
+    sample = blocks.where(F.pmod(F.xxhash64("block"), F.lit(BLOCKS_PER_SAMPLE)) == 0)
+    found = for_each_block(sample, kinds, "anchor long, kind long").distinct().groupBy("anchor").count() \
+        .where(F.col("count") * BLOCKS_PER_SAMPLE > FRAGMENTS_AT_ONCE).collect()
+    anchors = np.array([r["anchor"] for r in found], np.int64).view(np.uint64)
+    windows = np.array([r["count"] for r in found], np.uint64) * np.uint64(BLOCKS_PER_SAMPLE * (MARGIN + 1))
+    order = np.argsort(anchors)
+    return anchors[order], windows[order] // np.uint64(FRAGMENTS_AT_ONCE) + np.uint64(1)
+
+
 def equal_windows(anchors: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Bits of the windows that stand earlier under the same anchor; all fragments differ."""
     steps, count = np.arange(MARGIN), anchors.size
@@ -260,10 +293,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         yield from questions(block.number, buckets, *first_keys(Octets(block), [PROBE, LENGTH]))
 
     def describe(block: Block, answers: list[bytes]) -> Iterator[pa.RecordBatch]:
-        yield from questions(block.number, buckets, *described(block, fragments(block, answers)))
+        yield from questions(block.number, buckets, *described(block, fragments(block, answers, crowded)))
 
     def cut(block: Block, answers: list[bytes]) -> Iterator[pa.RecordBatch]:
-        anchors, first, last, _, _, order, heads, later = fragments(block, answers[:1])
+        anchors, first, last, _, _, _, order, heads, later = fragments(block, answers[:1], crowded)
         bits = np.empty(anchors.size, np.uint16)
         bits[order] = np.where(later, EVERY_WINDOW, np.frombuffer(answers[1], np.uint16)[np.cumsum(heads) - 1])
         size = block.data.size
@@ -288,6 +321,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             [c.split()[0] for c in RESULT.split(", ")])
 
     blocks = answered(blocks, for_each_block(blocks, probe, QUESTION), bool, repeats)
+    crowded = crowded_anchors(blocks)
     blocks = answered(blocks, for_each_block(blocks, describe, QUESTION), FRAGMENT, earlier_windows)
     return with_missing_ids(for_each_block(blocks, cut, RESULT))
 

@@ -9,9 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from martcraft.llm import mixing, passages, privacy, quality, sharding, simhash, suffixes
+from martcraft.llm.blocks import Block, first_keys
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -39,7 +41,7 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3).select("*", *[F.lit("own").alias(c) for c in clashing])
 
 
-def test_repeated_strings(docs, rows):
+def _without_repeated_strings(rows):
     seen, expected = set(), {}
     for doc, text, *_ in rows:
         data = (text or "").encode()
@@ -51,8 +53,37 @@ def test_repeated_strings(docs, rows):
         runs = len(re.findall(b"\1+", bytes(gone)))
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         expected[doc] = (len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_strings(docs, rows):
     got = {r[0]: tuple(r)[1:] for r in suffixes.remove_repeated_strings(docs).collect()}
-    assert got == expected
+    assert got == _without_repeated_strings(rows)
+
+
+def test_surroundings_of_a_common_passage_are_dealt_to_small_groups(spark, monkeypatch):
+    """Made-up texts share a passage; what stands around it differs, or agrees for some bytes."""
+    monkeypatch.setattr(suffixes, "FRAGMENTS_AT_ONCE", 20)
+    monkeypatch.setattr(suffixes, "BLOCKS_PER_SAMPLE", 1)
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh ", k=130))
+    rows = [(i, "".join(rng.choices("xyz", k=20)) + passage + "".join(rng.choices("xyz", k=20))) for i in range(400)]
+    found = []
+    monkeypatch.setattr(suffixes, "crowded_anchors", lambda blocks, own=suffixes.crowded_anchors: found.append(own(blocks)) or found[0])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r[0]: tuple(r)[1:] for r in suffixes.remove_repeated_strings(docs).collect()}
+    assert got == _without_repeated_strings(rows)
+
+    data = [text.encode() for _, text in rows]
+    block = Block(0, np.arange(len(data)), np.array([len(d) for d in data]), zstandard.compress(b"".join(data)))
+    answer = np.ones(first_keys(suffixes.Octets(block), [suffixes.PROBE, suffixes.LENGTH])[0].size, bool).tobytes()
+
+    def largest(crowded):
+        keys, _ = suffixes.described(block, suffixes.fragments(block, [answer], crowded))
+        return np.unique(keys, return_counts=True)[1].max()
+
+    assert largest(suffixes.NOT_CROWDED) > 300
+    assert largest(found[0]) < 60
 
 
 @pytest.mark.parametrize("window", [3, 13, 30])
