@@ -96,6 +96,11 @@ QUERIES = {
                          "chk_negative", "chk_reconciles", "chk_future"),
     "customer_activity_segments": ("clv_history",),
     "revenue_restatements": ("ranked_orders", "mart_daily_revenue"),
+    "lifetime_value_by_person": ("completed_lines",),
+    "products_bought_together": ("stg_orders",),
+    "price_change_history": (),
+    "refund_lag_profile": ("raw_parsed", "stg_products"),
+    "unreadable_raw_values": ("raw_parsed",),
     "raw_orders_as_read": (),
     "raw_customers_as_read": (),
     "raw_products_as_read": (),

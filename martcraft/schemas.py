@@ -25,6 +25,8 @@ RAW_ORDERS = T.StructType(_text(*ORDER_TEXT_COLUMNS)
 RAW_CUSTOMERS = T.StructType(_text(*CUSTOMER_TEXT_COLUMNS)
                              + [T.StructField("extract_date", T.DateType(), True)])
 RAW_PRODUCTS = T.StructType(_text(*PRODUCT_TEXT_COLUMNS))
+RAW_CATALOG_EXTRACTS = T.StructType(_text(*PRODUCT_TEXT_COLUMNS)
+                                    + [T.StructField("extract_date", T.DateType(), True)])
 
 ORDER_EXTRACT_TEXT = T.StructType(_text(*ORDER_TEXT_COLUMNS))
 CUSTOMER_EXTRACT_TEXT = T.StructType(_text(*CUSTOMER_TEXT_COLUMNS))

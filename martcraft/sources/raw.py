@@ -12,6 +12,7 @@ RAW_SCHEMAS = {
     "raw_orders": schemas.RAW_ORDERS,
     "raw_customers": schemas.RAW_CUSTOMERS,
     "raw_products": schemas.RAW_PRODUCTS,
+    "raw_catalog_extracts": schemas.RAW_CATALOG_EXTRACTS,
 }
 
 
@@ -34,3 +35,7 @@ def read_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_products(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "raw_products")
+
+
+def read_raw_catalog_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "raw_catalog_extracts")

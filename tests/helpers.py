@@ -26,7 +26,7 @@ def raw_products(spark, rows):
 
 def duck_tables(folder):
     con = duckdb.connect()
-    for t in ("raw_orders", "raw_customers", "raw_products"):
+    for t in ("raw_orders", "raw_customers", "raw_products", "raw_catalog_extracts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
