@@ -154,6 +154,12 @@ class Rolling:
         back = powers(self.sums.size, pow(BASE, -1, 1 << 64))
         return mixed((self.sums[ends] - self.sums[starts]) * back[starts])
 
+    def windows(self, length: int) -> np.ndarray:
+        """Hashes of all stretches of ``length`` values."""
+        count = max(self.sums.size - length, 0)
+        back = powers(self.sums.size, pow(BASE, -1, 1 << 64))
+        return mixed((self.sums[length:] - self.sums[:count]) * back[:count])
+
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` neighbouring values."""
@@ -164,6 +170,18 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:count], values[width - step:width - step + count])
 
 
+def sliding_first_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Minimum of every ``width`` neighbouring values, and how far into them it first stands."""
+    count, step, place = values.size - width + 1, 1, np.zeros(values.size, np.uint8)
+    while step < width:
+        ahead = min(step, width - step)
+        less = values[ahead:] < values[:-ahead]
+        place = np.where(less, place[ahead:] + ahead, place[:-ahead])
+        values = np.minimum(values[ahead:], values[:-ahead])
+        step += ahead
+    return values[:max(count, 0)], place[:max(count, 0)]
+
+
 def key_index(keys: np.ndarray) -> np.ndarray:
     """Index of each key among the distinct ones; neighbouring windows often share theirs."""
     if not keys.size:
@@ -190,7 +208,8 @@ def first_keys(sequence, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
     ``sequence`` gives the hashes of all its windows of a length (``windows``) and the starts
     of those within one text (``within``).  The keys are the smallest hashes inside the
-    windows of the second length, so that equal windows have equal keys.
+    windows of the second length, so that equal windows have equal keys.  They are mixed once
+    more, as the smallest hashes would crowd the first buckets.
     """
     starts, keys, hashes, reach = _first_level(sequence, lengths)
     if not starts.size:
@@ -198,13 +217,14 @@ def first_keys(sequence, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
     lowest = np.zeros(hashes.size + reach - 1, np.uint64)
     lowest[starts + reach - 1] = keys
     chosen = ~sliding_minimum(~lowest, reach) == hashes  # the smallest of some window around it
-    distinct, counts = np.unique(hashes[chosen], return_counts=True)
+    distinct, counts = np.unique(mixed(hashes[chosen]), return_counts=True)
     return distinct, counts > 1
 
 
 def surviving(sequence, lengths: list[int], answers: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the next level's windows that may repeat by the answers so far, and their hashes."""
     starts, keys, _, _ = _first_level(sequence, lengths)
+    keys = mixed(keys)
     for level, answer in enumerate(answers, start=1):
         starts, length = starts[np.frombuffer(answer, bool)[key_index(keys)]], lengths[level]
         if level > 1:  # both ends of the longer window must have survived

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.llm.blocks import (QUESTION, Block, Rolling, answered, bucket_count, first_keys, for_each_block,
-                                  mixed, questions, repeats, surviving, text_blocks)
+                                  mixed, questions, repeats, sliding_first_minimum, surviving, text_blocks)
 from martcraft.llm.rows import with_missing_ids
 
 LENGTH = 100
@@ -125,8 +125,7 @@ class Octets:
         self.size = block.data.size
 
     def windows(self, length: int) -> np.ndarray:
-        starts = np.arange(max(self.size - length + 1, 0))
-        return self.rolling.of(starts, starts + length)
+        return self.rolling.windows(length)
 
     def within(self, length: int) -> np.ndarray:
         fits = np.zeros(self.size + 1, np.int64)
@@ -155,13 +154,8 @@ def fragments(block: Block, answers: list[bytes], crowded: Crowded) -> tuple:
     """
     octets = Octets(block)
     starts, _ = surviving(octets, [PROBE, LENGTH], answers)
-    hashes = octets.windows(ANCHOR)
-    best, shift = hashes[starts], np.zeros(starts.size, np.int64)
-    for step in range(1, MARGIN + 1):
-        other = hashes[starts + step]
-        less = other < best
-        best[less], shift[less] = other[less], step
-    anchors = starts + shift
+    lowest, shift = sliding_first_minimum(octets.windows(ANCHOR), MARGIN + 1)
+    best, anchors = lowest[starts], starts + shift[starts]
     best = mixed(best)  # the smallest hashes would crowd the first buckets
     dealt = np.isin(best, crowded[0])
     windows = octets.rolling.of(starts[dealt], starts[dealt] + LENGTH)
