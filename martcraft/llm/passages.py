@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.llm.blocks import (QUESTION, Block, Rolling, answered, bucket_count, first_keys, for_each_block,
@@ -22,6 +23,7 @@ from martcraft.llm.rows import with_missing_ids
 
 #: Shortest windows of the search; shorter ones repeat by chance.
 LEAST_WORDS = 5
+SHORT_WORD = 128
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
@@ -48,13 +50,23 @@ class Words:
         last[inner - 1] |= inside[inner - 1]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.text = np.searchsorted(block.bounds, self.starts, side="right") - 1
+        self.rolling = Rolling(self._hashes(block))
+
+    def _hashes(self, block: Block) -> np.ndarray:
+        """Hash of each word.
+
+        Rolling hashes of long patterns of two letters can be made to agree, so words beyond
+        SHORT_WORD bytes have one that cannot.
+        """
         letters = Rolling(mixed(block.data.astype(np.uint64) + np.uint64(1)))
-        self.rolling = Rolling(letters.of(self.starts, self.ends))
+        hashes = letters.of(self.starts, self.ends)
+        for word in np.flatnonzero(self.ends - self.starts > SHORT_WORD):
+            hashes[word] = xxhash.xxh64_intdigest(block.data[self.starts[word]:self.ends[word]].tobytes())
+        return hashes
 
     def windows(self, length: int) -> np.ndarray:
         """Hash of the window that starts at each word, across texts too."""
-        starts = np.arange(max(self.starts.size - length + 1, 0))
-        return self.rolling.of(starts, starts + length)
+        return self.rolling.windows(length)
 
     def within(self, length: int) -> np.ndarray:
         """Starts of the windows that lie in one text."""
