@@ -26,8 +26,9 @@ LEAST_SPREAD = {"symbol_share": 0.015, "dup_line_share": 0.12, "repeat_share": 0
 REACH = 3.0
 #: Relative width of a sketch's buckets, and the share below which all values count as none.
 BUCKET_GROWTH, LEAST_SHARE = 1.02, 1e-4
-#: Sources with fewer documents of a language are judged by the language as a whole.
-LEAST_DOCUMENTS = 50
+#: A language's own limit counts as much as so many documents of a source, so that small
+#: sources are judged mostly by their language and large ones by themselves.
+LANGUAGE_WEIGHT = 50
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -118,7 +119,8 @@ def thresholds(rows: DataFrame) -> DataFrame:
     language = limits(merged, ["lang"]).select(F.col("lang").alias("l"), F.col("rule").alias("r"), F.col("limit").alias("wide"))
     own = limits(sketch, ["lang", "source"])
     chosen = own.join(language, own.lang.eqNullSafe(language.l) & (own.rule == language.r)) \
-        .withColumn("limit", F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col("limit")).otherwise(F.col("wide")))
+        .withColumn("limit", (F.col("limit") * F.col("documents") + F.col("wide") * LANGUAGE_WEIGHT)
+                    / (F.col("documents") + LANGUAGE_WEIGHT))
     return chosen.groupBy(F.col("lang").alias("for_lang"), F.col("source").alias("for_source")).agg(
         *[F.max(F.when(F.col("rule") == rule, F.col("limit"))).alias(f"most_{rule}") for rule in LEAST_SPREAD])
 
