@@ -8,6 +8,8 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,17 @@ def parse_iso_date(c: str | Column) -> Column:
     return parse_iso_date_midnight(c).cast("date")
 
 
+def wall_clock(value: str | dt.datetime | dt.date) -> Column:
+    """A given time as timestamp_ntz, exactly as it reads.
+
+    A datetime passed to Spark as it is becomes a moment in the machine's own time zone,
+    which shifts it wherever that zone is not the session's.  One with a zone is read in UTC.
+    """
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def strip_money_symbols(c: str | Column) -> Column:
     """Remove every dollar sign and every thousands comma from a price text."""
     return F.regexp_replace(col(c), r"[$,]", "")

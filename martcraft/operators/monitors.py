@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martcraft.functions.parsing import wall_clock
+
 
 @dataclass(frozen=True)
 class HealthCheck:
@@ -56,7 +58,7 @@ def judge(checks: Sequence[HealthCheck], checked_at) -> DataFrame:
             .otherwise(F.concat(F.col("detail"), F.lit(" | "), reason))
         rows.append(check.metric.select(
             F.lit(check.name).alias("check_name"),
-            F.lit(checked_at).cast("timestamp_ntz").alias("checked_at"),
+            wall_clock(checked_at).alias("checked_at"),
             status.alias("status"),
             v.cast("double").alias("metric_value"),
             details.alias("details"),

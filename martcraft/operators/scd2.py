@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martcraft.functions.parsing import wall_clock
+
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
@@ -110,7 +112,7 @@ def version_at(facts: DataFrame, history: DataFrame, key: str, ts: str,
 
 def versions_at_instant(history: DataFrame, instant) -> DataFrame:
     """Versions valid at a single instant (a filter, no join)."""
-    t = F.lit(instant).cast(history.schema[VALID_FROM].dataType)
+    t = wall_clock(instant).cast(history.schema[VALID_FROM].dataType)
     return history.where((F.col(VALID_FROM) <= t)
                          & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))
 

@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martcraft.functions.parsing import parse_event_time
+from martcraft.functions.parsing import parse_event_time, wall_clock
 from martcraft.operators.calendar import trailing_window
 from martcraft.operators.monitors import HealthCheck, judge, metric_row
 from martcraft.operators.rollups import conditional_rate, count_if
@@ -81,26 +82,38 @@ def health_checks(pipe: RetailPipeline) -> list[HealthCheck]:
 
 def user_monitor(pipe: RetailPipeline, name: str, query: str, upper: float) -> HealthCheck:
     """A check of one number, given by SQL that names the published relations in braces."""
-    number = user_violations(pipe.spark, pipe.published(), query).toDF("metric_value")
-    return HealthCheck(name, number.select(F.col("metric_value").cast("double"),
-                                           F.lit("user-defined").alias("detail")), upper=upper)
+    return HealthCheck(name, measured(pipe, query, F.first("metric_value")), upper=upper)
+
+
+def measured(pipe: RetailPipeline, query: str, metric) -> DataFrame:
+    """One row with ``metric`` over a user's query; without a value if the query fails.
+
+    It runs at once, so that an error in one query does not keep the others from running.
+    """
+    value, detail = None, "user-defined"
+    try:
+        found = user_violations(pipe.spark, pipe.published(), query)
+        value = found.toDF("metric_value", *found.columns[1:]).agg(metric.cast("double")).first()[0]
+    except PySparkException as error:
+        detail = f"the query failed: {str(error).splitlines()[0]}"
+    return pipe.spark.createDataFrame([(value, detail)], "metric_value double, detail string")
 
 
 def run_health_checks(pipe: RetailPipeline, log_path: str, checked_at: dt.datetime | None = None,
-                      raise_on_failure: bool = False,
+                      raise_on_failure: bool = True,
                       checks: list[HealthCheck] | None = None) -> DataFrame:
     """Judge ``checks`` (the five standard ones by default), append them to the audit log in
     one write and return them.
 
     The verdicts are computed once and written with a single ``checked_at``;
-    earlier log rows are left untouched.  With ``raise_on_failure`` a failing
-    check raises ``HealthCheckFailed`` after the rows are logged.
+    earlier log rows are left untouched.  A failing check raises ``HealthCheckFailed``
+    after the rows are logged, unless ``raise_on_failure`` is off.
     """
     checked_at = checked_at or dt.datetime.now()
     verdicts = judge(health_checks(pipe) if checks is None else checks, checked_at).select(
         *[F.col(f.name).cast(f.dataType) for f in HEALTH_LOG_SCHEMA.fields])
     log = append_table(verdicts, log_path)
-    this_run = log.where(F.col("checked_at") == F.lit(checked_at).cast("timestamp_ntz"))
+    this_run = log.where(F.col("checked_at") == wall_clock(checked_at))
     if raise_on_failure:
         failed = this_run.where(F.col("status") != "PASS").count()
         if failed:
@@ -181,10 +194,13 @@ def health_check_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                      checked_at: dt.datetime | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Judge the five checks and append them to the audit log; returns this run's rows.
 
-    ``checked_at`` defaults to the start of the run.
+    ``checked_at`` defaults to the start of the run.  This is the report, which comes back
+    whatever it says; with ``raise_on_failure`` it stops the caller as
+    :func:`run_health_checks` does.
     """
     checked_at = checked_at or dt.datetime.now()
-    pipe = RetailPipeline.materialized(spark, folder, as_of=as_of)
+    pipe = RetailPipeline.from_folder(spark, folder, as_of=as_of)
+    pipe.materialize_revenue()
     return run_health_checks(pipe, workspace(spark, folder, "pipeline_health"), checked_at, raise_on_failure)
 
 
@@ -206,22 +222,23 @@ def user_defined_checks(spark: SparkSession, folder: str, tests: dict[str, str]
                         raise_on_failure: bool = False) -> DataFrame:
     """Run users' tests (no rows may come back) and monitors (one number up to a limit).
 
-    All are evaluated, the monitors' results go to the health audit log, and with
-    ``raise_on_failure`` any failure raises ``HealthCheckFailed`` afterwards.
+    All are evaluated; one whose query has an error fails without a value.  The monitors'
+    results go to the health audit log, and with ``raise_on_failure`` any failure raises
+    ``HealthCheckFailed`` afterwards.
     """
     started = dt.datetime.now()
     pipe = RetailPipeline.materialized(spark, folder)
     relations = pipe.published()
     rows = []
     for name, query in (TEAM_TESTS if tests is None else tests).items():
-        violations = F.count(F.lit(1)).cast("double")
-        rows.append(user_violations(spark, relations, query).agg(violations.alias("metric_value")).select(
+        rows.append(measured(pipe, query, F.count(F.lit(1))).select(
             F.lit(name).alias("check_name"), F.lit("test").alias("kind"), "metric_value",
             F.when(F.col("metric_value") == 0, "PASS").otherwise("FAIL").alias("status")))
     checks = [user_monitor(pipe, name, query, upper)
               for name, (query, upper) in (TEAM_MONITORS if monitors is None else monitors).items()]
     if checks:
-        logged = run_health_checks(pipe, workspace(spark, folder, "pipeline_health"), started, checks=checks)
+        logged = run_health_checks(pipe, workspace(spark, folder, "pipeline_health"), started,
+                                   raise_on_failure=False, checks=checks)
         rows.append(logged.select("check_name", F.lit("monitor").alias("kind"), "metric_value", "status"))
     report = stored(reduce(DataFrame.unionByName, rows))
     if raise_on_failure and (failed := report.where(F.col("status") != "PASS").count()):

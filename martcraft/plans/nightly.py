@@ -23,12 +23,12 @@ from martcraft.sources.tables import overwrite_table
 
 def run_nightly(spark: SparkSession, folder: str, root: str, as_of=DEFAULT_AS_OF,
                 checked_at: dt.datetime | None = None,
-                checkpoint_fallback: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+                checkpoint_fallback: str | None = None, raise_on_failure: bool = True) -> DataFrame:
     """Run every step and return one summary row per built table, test and check.
 
     Tables are stored under ``root``.  All tests and checks run even when some
-    fail; their verdicts are in the summary and the health audit log.  With
-    ``raise_on_failure`` a failing health check raises once all of that is stored.
+    fail; their verdicts are in the summary and the health audit log.  A failing
+    health check raises once all of that is stored, unless ``raise_on_failure`` is off.
     """
     checked_at = checked_at or dt.datetime.now()
     pipe = RetailPipeline.from_folder(spark, folder, as_of=as_of)
@@ -62,8 +62,8 @@ def run_nightly(spark: SparkSession, folder: str, root: str, as_of=DEFAULT_AS_OF
 
 
 def nightly_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The nightly entry point over the extracts in ``folder``."""
+    """The nightly build over the extracts in ``folder``; failures are told in its summary."""
     root = workspace(spark, folder, "nightly")
     return run_nightly(spark, folder, root,
-                       checkpoint_fallback=workspace(spark, folder, "_checkpoints"))
+                       checkpoint_fallback=workspace(spark, folder, "_checkpoints"), raise_on_failure=False)
 

@@ -190,7 +190,8 @@ def customer_outcomes(raw_customers: DataFrame) -> DataFrame:
 def product_outcomes(raw_products: DataFrame) -> DataFrame:
     ranked = rank_within_key(raw_products.withColumn("price_exact", staging.parse_product_price()),
                              ["product_id"], staging.product_priority())
-    return ranked.select(F.when(F.col(RANK_COL) > 1, F.lit("duplicate"))
+    # Rows without a product id stand for no product, so none of them survives either.
+    return ranked.select(F.when((F.col(RANK_COL) > 1) | is_blank("product_id"), F.lit("duplicate"))
                          .otherwise(F.lit("kept")).alias("outcome"))
 
 

@@ -115,6 +115,16 @@ class RetailPipeline:
         self.__dict__.pop("daily_revenue", None)
         self.__dict__.pop("customer_lifetime_value", None)
 
+    def materialize_revenue(self) -> None:
+        """Store only what revenue and its customers are judged by: neither products nor
+        the columns and lines' details that no such job reads."""
+        self.stg_customers = stored(self.stg_customers)
+        self.customer_lines = stored(enrich.customer_lines(self.revenue_lines, self.stg_customers).select(
+            "order_id", "order_date", "customer_id", "status", "line_revenue_cents", "is_orphan_order"))
+        self.revenue_lines = self.customer_lines
+        self.__dict__.pop("daily_revenue", None)
+        self.__dict__.pop("customer_lifetime_value", None)
+
 
 def dataset_tag(folder: str) -> str:
     folder = folder.rstrip("/")

@@ -34,7 +34,7 @@ product_outcomes AS (
                 ORDER BY try_cast(regexp_replace(unit_price_raw, '[$,]', '', 'g') AS DECIMAL(18, 4))
                          DESC NULLS LAST, product_id ASC NULLS LAST, sku ASC NULLS LAST,
                          product_name ASC NULLS LAST, category ASC NULLS LAST,
-                         unit_price_raw ASC NULLS LAST) > 1
+                         unit_price_raw ASC NULLS LAST) > 1 OR coalesce(trim(product_id), '') = ''
                 THEN 'duplicate' ELSE 'kept' END AS outcome
     FROM raw_products
 )

@@ -20,4 +20,4 @@ SELECT product_id,
        coalesce(nullif(trim(category), ''), 'Uncategorized') AS category,
        CAST(price AS DOUBLE) AS unit_price_usd
 FROM ranked
-WHERE rn = 1
+WHERE rn = 1 AND trim(product_id) <> ''

@@ -106,7 +106,7 @@ def test_data_test_report(pipe):
 def test_health_checks(pipe, tmp_path):
     log = str(tmp_path / "health")
     checked = dt.datetime(2025, 1, 5, 6, 0, 0)
-    rows = {r.check_name: r for r in health.run_health_checks(pipe, log, checked).collect()}
+    rows = {r.check_name: r for r in health.run_health_checks(pipe, log, checked, raise_on_failure=False).collect()}
     assert rows["freshness_days_stale"].metric_value == 2.0
     assert rows["freshness_days_stale"].status == "PASS"
     assert rows["volume_latest_vs_trailing_avg"].metric_value == 2.0
@@ -118,7 +118,7 @@ def test_health_checks(pipe, tmp_path):
     assert rows["orphan_order_rate"].status == "FAIL"
     assert rows["freshness_days_stale"].details.startswith("latest revenue date: 2025-01-03")
     # A second run appends five more rows and leaves the first ones untouched.
-    health.run_health_checks(pipe, log, checked + dt.timedelta(days=1))
+    health.run_health_checks(pipe, log, checked + dt.timedelta(days=1), raise_on_failure=False)
     stored = pipe.spark.read.parquet(log)
     assert stored.count() == 10
     assert stored.where(F.col("checked_at") == F.lit(checked)).count() == 5
@@ -126,7 +126,7 @@ def test_health_checks(pipe, tmp_path):
 
 def test_health_check_failure_is_signalled(pipe, tmp_path):
     with pytest.raises(health.HealthCheckFailed):
-        health.run_health_checks(pipe, str(tmp_path / "log"), raise_on_failure=True)
+        health.run_health_checks(pipe, str(tmp_path / "log"))
 
 
 def test_cleaning_audit(pipe):
@@ -146,7 +146,7 @@ def test_empty_inputs_pass_tests_and_fail_monitors(spark, tmp_path):
                            raw_products(spark, []), as_of=AS_OF)
     report = quality.test_report(empty).collect()
     assert len(report) == 25 and all(r.status == "pass" for r in report)
-    checks = health.run_health_checks(empty, str(tmp_path / "h")).collect()
+    checks = health.run_health_checks(empty, str(tmp_path / "h"), raise_on_failure=False).collect()
     assert len(checks) == 5
     assert all(r.status == "FAIL" and r.metric_value is None for r in checks)
 
