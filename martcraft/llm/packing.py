@@ -49,6 +49,9 @@ class ByteTokenizer:
                  if word not in special}
         self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.complete = Tokenizer.from_str(definition)
+        self.sizes = np.ones(max([*ranks.values(), *special.values()]) + 1, np.int64)
+        for octets, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
+            self.sizes[i] = len(octets)
 
     def encode(self, text: str) -> np.ndarray:
         try:
@@ -57,6 +60,20 @@ class ByteTokenizer:
             return np.array(self.complete.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+def loss_count(text: str, spans: list[dict] | None, sizes: np.ndarray) -> np.ndarray:
+    """Running count, from 0, of the tokens that touch a span of ``text``.
+
+    ``spans`` are (start, length) in code points, ``sizes`` the tokens' lengths in bytes.
+    """
+    ends, bears = np.cumsum(sizes), np.zeros(sizes.size, bool)
+    for span in spans or []:
+        begin = len(text[:span["start"]].encode())
+        end = begin + len(text[span["start"]:span["start"] + span["length"]].encode())
+        if end > begin:
+            bears[np.searchsorted(ends, begin, side="right"):np.searchsorted(ends, end) + 1] = True
+    return np.r_[0, np.cumsum(bears)]
+
+
 @dataclass
 class Limits:
     """Most tokens, segments and loss-bearing tokens of a sequence."""
@@ -136,13 +153,17 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def pack(docs: DataFrame, vocabulary: str, limits: Limits | None = None) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, limits: Limits | None = None, loss_spans: str | None = None) -> DataFrame:
     """One row per piece: document, place in it, sequence, place there, and the ids.
 
     ``docs`` has doc_id and text; ``vocabulary`` is the path of a tokenizer's JSON file.
     A document's ids are its text's and a closing 0, which bears no loss; a null or empty
     text is the closing id alone.  Every id lies in exactly one piece; tokens holds a
     piece's ids as little-endian unsigned 32-bit numbers.
+
+    ``loss_spans`` names a column with the parts of the text that bear loss, as arrays of
+    (start, length) in code points like those of formatted conversations; null means none.
+    Without it the whole text bears loss.
     """
     limits = limits or Limits()
     with open(vocabulary, encoding="utf-8") as file:
@@ -152,16 +173,20 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits | None = None) -> Data
         tokenizer = ByteTokenizer(definition.value)
         packer = Packer(TaskContext.get().partitionId() << 40, limits)
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(tokenizer.encode(text.as_py() or ""), np.uint32(CLOSING_ID))
-                loss = np.minimum(np.arange(ids.size + 1), ids.size - 1)
+            spans = batch.column(2) if loss_spans else pa.nulls(batch.num_rows)
+            for doc, value, own in zip(batch.column(0).to_pylist(), batch.column(1), spans, strict=True):
+                text = value.as_py() or ""
+                ids = tokenizer.encode(text)
+                loss = loss_count(text, own.as_py(), tokenizer.sizes[ids]) if loss_spans else np.arange(ids.size + 1)
+                ids, loss = np.append(ids, np.uint32(CLOSING_ID)), np.append(loss, loss[-1])
                 packer.add(doc, ids, loss)
                 if len(packer.rows) >= 4096:
                     yield packer.take()
         packer.finish()
         yield packer.take()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    spans = [F.col(loss_spans)] if loss_spans else []
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *spans).mapInArrow(run, PIECES)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

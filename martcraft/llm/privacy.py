@@ -10,9 +10,12 @@ removed too, wherever they stand in any text.  Everything runs as column express
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martcraft.llm.arrays import bind, scanned, stretches
 from martcraft.llm.rows import numbered
 from martcraft.session import stored
 
@@ -32,23 +35,28 @@ WORD = r"\p{L}[\p{L}\p{M}]*+"
 #: so many documents.  In fewer, a name looks like any other rare word of the same text.
 DISCLOSED_SHARE, LEAST_DOCUMENTS = 0.9, 3
 SPANS = "array<struct<start:int,end:int,value:string>>"
+KEPT = "array<struct<start:int,end:int,mark:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` as (start, end, value); code points, end exclusive."""
+def _laid_out(text: Column, pattern: str, chosen: Callable[[Column], Column]) -> Column:
+    """Matches of ``pattern`` whose value is ``chosen``, as (start, end, value); code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    parts = F.transform(F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value")),
+                        lambda p: F.struct(p["gap"].alias("gap"), p["value"].alias("value")))
+
+    def end(at: Column, part: Column) -> Column:
+        return at + F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0))
 
-    def add(seen: Column, part: Column) -> Column:
-        begin = seen["at"] + F.length(part["gap"])
-        end = begin + F.length(part["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.when(part["value"].isNull(), seen).otherwise(
-            F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans")))
+    def span(at: Column, part: Column) -> Column:
+        own = F.struct((at + F.length(part["gap"])).alias("start"), end(at, part).alias("end"), part["value"].alias("value"))
+        return F.when(part["value"].isNotNull() & chosen(part["value"]), F.array(own)).otherwise(F.array().cast(SPANS))
 
-    listed = F.transform(parts, lambda p: F.struct(p["gap"].alias("gap"), p["value"].alias("value")))
-    return F.when(F.size(found) == 0, F.array().cast(SPANS)).otherwise(F.aggregate(listed, start, add)["spans"])
+    return F.when(F.size(found) == 0, F.array().cast(SPANS)).otherwise(scanned(parts, SPANS, end, span))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """All matches of ``pattern`` as (start, end, value); code points, end exclusive."""
+    return _laid_out(text, pattern, lambda value: F.lit(True))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -89,19 +97,8 @@ def _terms(text: Column) -> Column:
 
 
 def _places(text: Column, terms: Column) -> Column:
-    """Where words of ``text`` are among ``terms``, as (start, end)."""
-    words = F.arrays_zip(F.split(text, WORD).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("word"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("places"))
-
-    def add(seen: Column, part: Column) -> Column:
-        begin = seen["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["word"]), F.lit(0))
-        place = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.array_contains(terms, _term(part["word"])), F.concat(seen["places"], place))
-                        .otherwise(seen["places"]).alias("places"))
-
-    listed = F.transform(words, lambda p: F.struct(p["gap"].alias("gap"), p["word"].alias("word")))
-    return F.aggregate(listed, start, add)["places"]
+    """Where words of ``text`` are among ``terms``, as (start, end, value)."""
+    return _laid_out(text, WORD, lambda word: F.array_contains(terms, _term(word)))
 
 
 def revealing_terms(private: DataFrame, texts: DataFrame) -> DataFrame:
@@ -167,17 +164,23 @@ def sanitized_documents(docs: DataFrame) -> DataFrame:
     spans = _row_spans(rows.select("row_id", "row.doc_id", "row.text")).where(F.size("spans") > 0)
     rows = rows.withColumn("text", F.col("row.text")).join(spans.select("row_id", "spans"), "row_id", "left")
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substr("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when(span["start"] >= done["at"], names[span["kind"]]).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["parts"], F.array(F.concat(gap, mark))).alias("parts"))
-
     order = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    cleaned = F.aggregate(order, start, cut, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr("text", done["at"] + 1, F.length("text"))))
+
+    def kept(at: Column, span: Column) -> Column:
+        """What stays in front of a span, and the mark in its place; inside an earlier span neither."""
+        own = F.struct(at.alias("start"), span["start"].alias("end"), names[span["kind"]].alias("mark"))
+        return F.when((span["start"] >= at) & (span["end"] > at), F.array(own)).otherwise(F.array().cast(KEPT))
+
+    def rewritten(part: Column) -> Column:
+        first = part[0]["start"]  # positions are counted from here, not from the start of a long text
+        return bind(F.substr("text", first + 1, F.element_at(part, -1)["end"] - first), lambda own: F.array_join(F.transform(
+            part, lambda p: F.concat(F.substr(own, p["start"] - first + 1, p["end"] - p["start"]), p["mark"])), ""))
+
+    pieces = scanned(order, KEPT, lambda at, span: F.greatest(at, span["end"]), kept)
+    written = F.array_join(F.transform(stretches(pieces), rewritten), "")
+    rest = F.substr("text", F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length("text"))
+    cleaned = F.concat(written, rest)
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned)
     return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 

@@ -10,11 +10,10 @@ Everything runs as built-in column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martcraft.llm.arrays import bind
 from martcraft.session import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -28,12 +27,7 @@ REACH = 3.0
 BUCKET_GROWTH, LEAST_SHARE = 1.02, 1e-4
 #: A language's own limit counts as much as so many documents of a source, so that small
 #: sources are judged mostly by their language and large ones by themselves.
-LANGUAGE_WEIGHT = 50
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where a lambda refers to it often."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+LANGUAGE_WEIGHT = 10
 
 
 def _count_without(text: Column, characters: str) -> Column:
@@ -58,10 +52,10 @@ def _repeated_words(words: Column) -> Column:
     def counted(hashed: Column) -> Column:
         places = F.transform(hashed, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
         return F.when(F.size(F.array_distinct(hashed)) == F.size(hashed), 0) \
-            .otherwise(_bind(F.sort_array(places), covered))
+            .otherwise(bind(F.sort_array(places), covered))
 
     return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(
-        _bind(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: _bind(windows(hashes), counted)))
+        bind(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: bind(windows(hashes), counted)))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -81,7 +75,7 @@ def measured(docs: DataFrame) -> DataFrame:
     parts = F.struct(
         F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda x: F.rtrim(F.translate(x, WHITE_SPACE, " ")) != "").alias("lines"))
-    return docs.withColumn("measures", _bind(parts, of))
+    return docs.withColumn("measures", bind(parts, of))
 
 
 def _shares(measures: Column) -> dict[str, Column]:

@@ -2,11 +2,11 @@
 
 A vector's score is the sum of partial scores over a few segments of its components.
 
-1. Every task lists, per query and segment, its rows with the highest partial scores and
-   hands in their totals.  The k-th best total of a query is a safe cutoff.
+1. Every task lists, per query and segment, its rows with the highest partial scores, and
+   adds up the totals of these few.  The k-th best total of a query is a safe cutoff.
 2. The cutoff is sent to all tasks.  A row that reaches it must reach at least an equal
-   part of it in some segment; only such rows go on.
-3. Their totals are resolved exactly, and each task returns its best k of them.
+   part of it in some segment; partial scores alone tell which rows go on.
+3. Totals are added up for those rows only, and each task returns its best k of them.
 
 Queries are taken in blocks of bounded size, each compared with all rows where they lie;
 what a task returns is bounded by k rows per query, however many rows tie.
@@ -67,6 +67,18 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return places[np.lexsort((ids[places], -scores[places]))][:k]
 
 
+def _candidates(partial: np.ndarray, k: int, cutoff: float | None) -> np.ndarray:
+    """Rows whose totals are worth adding up, by their partial scores (segments x rows).
+
+    Without a cutoff these are the k + 1 best of each segment (the query itself may be among
+    them), with one all rows that could reach it.
+    """
+    if cutoff is None:
+        reach = min(k, partial.shape[1] - 1)
+        return np.unique(np.argpartition(-partial, reach, axis=1)[:, :k + 1])
+    return np.flatnonzero(partial.max(axis=0) >= cutoff / SEGMENTS)
+
+
 def _scan(rows: DataFrame, queries: dict[int, tuple], k: int, cutoffs: dict[int, float] | None) -> DataFrame:
     """Best rows per query and task: of the local lists, or of all that reach the cutoff."""
     sent = rows.sparkSession.sparkContext.broadcast((queries, cutoffs))
@@ -82,16 +94,14 @@ def _scan(rows: DataFrame, queries: dict[int, tuple], k: int, cutoffs: dict[int,
                 for part in range(0, query_ids.size if ids.size else 0, 128):
                     partial = _products(matrix, query_rows[part:part + 128])
                     for q, query in enumerate(query_ids[part:part + 128].tolist()):
-                        total = partial[:, q].sum(axis=0)
-                        if limits is None:
-                            lists = [np.argpartition(-p, min(k, p.size - 1))[:k + 1] for p in partial[:, q]]
-                            chosen = np.unique(np.concatenate(lists))
-                        else:
-                            share = limits.get(query, -math.inf)
-                            chosen = np.flatnonzero((partial[:, q] >= share / SEGMENTS).any(axis=0) & (total >= share))
+                        cutoff = None if limits is None else limits.get(query, -math.inf)
+                        chosen = _candidates(partial[:, q], k, cutoff)
                         chosen = chosen[ids[chosen] != query]
+                        total = partial[:, q, chosen].sum(axis=0).astype(np.int64)
+                        if cutoff is not None:
+                            chosen, total = chosen[total >= cutoff], total[total >= cutoff]
                         old = held.get(query, (np.empty(0, np.int64), np.empty(0, np.int64)))
-                        pool = np.r_[old[0], ids[chosen]], np.r_[old[1], total[chosen].astype(np.int64)]
+                        pool = np.r_[old[0], ids[chosen]], np.r_[old[1], total]
                         best = _best(*pool, k)
                         held[query] = pool[0][best], pool[1][best]
         if held:
