@@ -21,6 +21,7 @@ RELATIONS = {
     "raw_parsed": ("parse_raw_orders", ()),
     "ranked_orders": ("ranked_order_rows", ("raw_parsed",)),
     "customer_history": ("customer_history", ()),
+    "price_versions": ("price_change_history", ()),
     "int_order_lines": ("enrich_order_lines", ("stg_orders", "stg_customers", "stg_products")),
     "completed_lines": ("completed_lines", ("int_order_lines",)),
     "mart_daily_revenue": ("daily_revenue_mart", ("int_order_lines",)),
@@ -99,6 +100,8 @@ QUERIES = {
     "lifetime_value_by_person": ("completed_lines",),
     "products_bought_together": ("stg_orders",),
     "price_change_history": (),
+    "price_change_effect": ("stg_orders", "price_versions"),
+    "closed_month_revenue_ledger": ("ranked_orders",),
     "refund_lag_profile": ("raw_parsed", "stg_products"),
     "unreadable_raw_values": ("raw_parsed",),
     "raw_orders_as_read": (),

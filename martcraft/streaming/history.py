@@ -14,29 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcraft import schemas
 from martcraft.plans.history import CustomerHistoryStore
-from martcraft.sources.tables import list_names, path_exists
-
-EPOCH_COL = "batch_id"
-
-
-class RawCustomerLog:
-    """Raw CRM rows received so far, one folder per micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{EPOCH_COL}={batch_id:012d}")
-
-    def read(self) -> DataFrame:
-        names = [n for n in list_names(self.spark, self.path)
-                 if n.startswith(f"{EPOCH_COL}=") and path_exists(
-                     self.spark, f"{self.path}/{n}/_SUCCESS")]
-        if not names:
-            return self.spark.createDataFrame([], schemas.RAW_CUSTOMERS)
-        paths = [f"{self.path}/{n}" for n in names]
-        return self.spark.read.schema(schemas.RAW_CUSTOMERS).parquet(*paths)
+from martcraft.streaming.batches import BatchLog
 
 
 def run_customer_history_stream(raw_stream: DataFrame, raw_log_path: str, history_path: str,
@@ -44,7 +22,7 @@ def run_customer_history_stream(raw_stream: DataFrame, raw_log_path: str, histor
                                 max_batches: int | None = None):
     """Start (or resume) the stream that folds arriving extracts into the history."""
     spark = raw_stream.sparkSession
-    raw_log = RawCustomerLog(spark, raw_log_path)
+    raw_log = BatchLog(spark, raw_log_path, schemas.RAW_CUSTOMERS)
     store = CustomerHistoryStore(spark, history_path)
     seen = []
 
