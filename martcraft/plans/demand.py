@@ -1,9 +1,9 @@
 """Units each product will sell in the next four weeks, to plan reorders.
 
 Last month's units are a noisy guide for a product that sells a few pieces, and a year's
-average is a slow one for a product on the rise.  The forecast mixes both; how much each
-counts, and by how much sales grow or shrink, is learned from how well each mix would have
-done in past months.
+average lags behind a growing shop.  The forecast mixes last month's units with the average,
+raised to the level at which the whole shop sells now.  How much each counts, and by how
+much sales grow or shrink, is learned from how well each mix would have done in past months.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ DEFAULT_START = dt.date(2026, 6, 3)
 PERIOD_DAYS = 28
 #: Periods that make up the long-run average, and past periods that the mix is learned from.
 LONG_RUN_PERIODS = 13
-LEARNED_PERIODS = 6
+LEARNED_PERIODS = 3
 #: Candidate mixes: the share of last month's units, and the growth on top.
 RECENT_SHARES = (1.0, 0.75, 0.5, 0.25, 0.0)
 GROWTH = (1.0, 0.7, 0.8, 0.9, 1.1, 1.2, 1.3)
@@ -40,8 +40,8 @@ def sales_before(days: DataFrame, start: dt.date, periods: int) -> DataFrame:
     """What was known of each product at ``start`` and at the begin of earlier periods.
 
     ``back`` tells how many periods before ``start`` the row looks from; ``recent`` is the
-    period before that day, ``usual`` the average of up to a year, and ``ahead`` what the
-    next period sold.  Products appear once they have sold something.
+    period before that day, ``usual`` the average of up to a year at the shop's recent level,
+    and ``ahead`` what the next period sold.  Products appear once they have sold something.
     """
     looking = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(periods))).alias("back"))
     age = F.datediff(F.date_sub(F.lit(start).cast("date"), F.col("back") * PERIOD_DAYS), "day")
@@ -51,10 +51,14 @@ def sales_before(days: DataFrame, start: dt.date, periods: int) -> DataFrame:
 
     year = LONG_RUN_PERIODS * PERIOD_DAYS
     known = F.least(F.greatest(F.max(age) / PERIOD_DAYS, F.lit(1.0)), F.lit(float(LONG_RUN_PERIODS)))
-    return looking.groupBy("product_id", "back").agg(
+    sales = stored(looking.groupBy("product_id", "back").agg(
         F.max(age).alias("first_sale"), units(1, PERIOD_DAYS).alias("recent"),
-        (units(1, year) / known).alias("usual"), units(1 - PERIOD_DAYS, 0).alias("ahead")) \
-        .where(F.col("first_sale") > 0).drop("first_sale")
+        (units(1, year) / known).alias("average"), units(1 - PERIOD_DAYS, 0).alias("ahead"))
+        .where(F.col("first_sale") > 0))
+    level = sales.groupBy("back").agg(  # one row per period
+        F.coalesce(F.try_divide(F.sum("recent"), F.sum("average")), F.lit(1.0)).alias("level"))
+    return sales.join(F.broadcast(level), "back") \
+        .select("product_id", "back", "recent", (F.col("average") * F.col("level")).alias("usual"), "ahead")
 
 
 def _mixed(share: float, growth: float) -> Column:
@@ -75,8 +79,8 @@ def forecast_demand(raw_orders: DataFrame, start: dt.date = DEFAULT_START) -> Da
     from all rows.
     """
     known_at = dt.datetime.combine(start, dt.time(PUBLICATION_HOUR))
-    known = stored(sales_before(product_days(loaded_by(raw_orders, known_at))
-                                .where(F.col("day") < F.lit(start)), start, LEARNED_PERIODS))
+    known = sales_before(product_days(loaded_by(raw_orders, known_at)).where(F.col("day") < F.lit(start)),
+                         start, LEARNED_PERIODS)
     share, growth = best_mix(known.where(F.col("back") > 0))
     ahead = F.datediff("day", F.lit(start).cast("date"))
     actual = product_days(raw_orders).where(ahead.between(0, PERIOD_DAYS - 1)) \
