@@ -27,8 +27,11 @@ def similar_names(names: DataFrame, others: DataFrame) -> DataFrame:
     """(name, other, edits) for all names of two one-column tables that are MOST_EDITS or fewer apart.
 
     Edits insert, delete or replace a character (code point).
+    A name leaves a hundred hashes or more, which no estimate of the table's size foresees, so neither
+    side may be broadcast, and the names are dealt to all tasks first.
     """
-    sides = [df.toDF(c).where(F.col(c).isNotNull()).distinct().select(c, F.explode(_shortened(F.col(c))).alias("rest"))
+    tasks = 4 * names.sparkSession.sparkContext.defaultParallelism
+    sides = [df.toDF(c).where(F.col(c).isNotNull()).distinct().repartition(tasks, c).select(c, F.explode(_shortened(F.col(c))).alias("rest"))
              for df, c in ((names, "name"), (others, "other"))]
-    return sides[0].join(sides[1], "rest").select("name", "other").distinct() \
+    return sides[0].join(sides[1].hint("merge"), "rest").select("name", "other").distinct() \
         .withColumn("edits", F.levenshtein("name", "other", MOST_EDITS)).where(F.col("edits") >= 0)

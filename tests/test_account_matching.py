@@ -26,6 +26,11 @@ def test_all_similar_names_are_found(spark):
     assert got == {(a, b): d for a in names for b in names if (d := _edits(a, b)) <= 2}
 
 
+def test_shortened_names_are_never_broadcast(spark):
+    plan = similar_names(*[spark.createDataFrame([("ana garcia",)], "n string")] * 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [rest" in plan and "Broadcast" not in plan
+
+
 def test_best_match_of_each_account(spark):
     rng = random.Random(9)
     rows = []
