@@ -27,6 +27,7 @@ from martcraft.operators.calendar import trailing_window
 from martcraft.plans.health import TRAILING_DAYS, lines_per_day
 from martcraft.plans.marts import DEFAULT_AS_OF, attributable_lines
 from martcraft.plans.retail import RetailPipeline
+from martcraft.session import stored
 
 HORIZON_DAYS = 90
 FEATURES = ("recency_days", "tenure_days", "orders", "revenue", "avg_order_value",
@@ -133,7 +134,7 @@ def expected_volume(order_lines: DataFrame, forecast_days: int = FORECAST_DAYS,
     ``order_lines`` NULL.  Days with no earlier day in their window have no
     expectation.
     """
-    per_day = lines_per_day(order_lines)
+    per_day = stored(lines_per_day(order_lines))  # read by each step of the fit and by the forecast
     train_until = train_until or as_of
     ahead = per_day.sparkSession.range(1, forecast_days + 1).select(
         F.date_add(F.lit(as_of).cast("date"), F.col("id").cast("int")).alias("date_day"),

@@ -50,3 +50,20 @@ def test_expected_volume_beats_trailing_average_on_held_out_weeks(pipe):
     future = [r for r in fitted.collect() if r.order_lines is None]
     assert 0 < len(future) <= forecasting.FORECAST_DAYS
     assert all(r.expected_lines >= 0 for r in future)
+
+
+@pytest.mark.parametrize("model, forecast", [
+    ("volume_model", lambda p: forecasting.expected_volume(p.revenue_lines)),
+])
+def test_models_train_on_stored_rows(pipe, monkeypatch, model, forecast):
+    class Trained(Exception):
+        pass
+
+    class Model:
+        def fit(self, rows):
+            raise Trained(*rows.inputFiles())
+
+    monkeypatch.setattr(forecasting, model, Model)
+    with pytest.raises(Trained) as seen:
+        forecast(pipe)
+    assert seen.value.args and not any("raw_" in file for file in seen.value.args)
