@@ -31,6 +31,7 @@ from martcraft.plans.marts import attributable_lines
 from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.functions.money import cents_to_usd
 from martcraft.operators.calendar import month_start
+from martcraft.session import stored
 from martcraft.sources.tables import VersionedTable, read_text_file, write_text_file
 
 KEY = "customer_id"
@@ -47,7 +48,7 @@ def crm_states(raw_customers: DataFrame) -> DataFrame:
     contested email appear at every extract date from their first one, minus
     the dates at which the merge drops them.
     """
-    rows = extract_rows(raw_customers)
+    rows = stored(extract_rows(raw_customers))  # read several times below
     holders = (rows.where(F.col("email").isNotNull())
                .groupBy("email").agg(F.countDistinct(KEY).alias("_holders")))
     contested_emails = holders.where(F.col("_holders") > 1).select("email")
@@ -58,7 +59,7 @@ def crm_states(raw_customers: DataFrame) -> DataFrame:
 
     contested_rows = rows.join(contested_keys, KEY, "left_semi")
     # One row per extract date: bounded by the number of deliveries, so broadcast.
-    dates = raw_customers.select(F.col("extract_date").alias("seq")).distinct()
+    dates = rows.select(F.col("extract_date").alias("seq")).distinct()
     expanded = contested_rows.join(F.broadcast(dates), F.col("extract_date") <= F.col("seq"))
     current = keep_first(expanded, [KEY, "seq"], [F.col("extract_date").desc()])
     ranked = rank_within_key(current.where(F.col("email").isNotNull()), ["seq", "email"],

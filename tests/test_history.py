@@ -79,6 +79,11 @@ def test_closed_form_equals_iterative_fold(spark, odd):
     assert interval_violations(closed, "customer_id").count() == 0
 
 
+def test_history_reads_the_extracts_once(spark, sf0001):
+    files = history.snapshot_history(read_raw_customers(spark, sf0001)).inputFiles()
+    assert files and not any("raw_customers" in file for file in files)
+
+
 def test_interval_check_reports_each_problem(spark):
     t = dt.datetime
     rows = [("X", t(2025, 1, 1), None), ("X", t(2025, 2, 1), None),
