@@ -50,3 +50,7 @@ def test_email_merge_keeps_missing_emails_out_of_the_window(pipe):
     window_branch, _, plain_branch = plan.partition("Union")
     assert plain_branch and "Window" in plan
     assert "isnull" in plain_branch.lower()
+
+
+def test_duplicate_profile_does_not_multiply_rows(pipe):
+    assert "Expand" not in _plan(arrivals.duplicate_events(pipe.raw_orders, pipe.stg_orders))
