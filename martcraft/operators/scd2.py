@@ -61,6 +61,25 @@ def fold_state(history: DataFrame, state: DataFrame, key: str, ts: str,
     return closed.select(*columns, VALID_FROM, VALID_TO).unionByName(folded)
 
 
+def opened_versions(history: DataFrame, state: DataFrame, key: str, ts: str,
+                    columns: Sequence[str]) -> DataFrame:
+    """The versions that folding ``state`` would open, as ``columns + [valid_from]``.
+
+    Only keys and times of ``history`` are read and shuffled, never its whole rows.
+    """
+    latest = history.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_known")).agg(
+        F.max(VALID_FROM).alias("_latest"))
+    joined = state.where(F.col(key).isNotNull()).join(latest, F.col(key) == F.col("_known"), "left")
+    return joined.where(F.col("_known").isNull() | (F.col(ts) > F.col("_latest"))) \
+        .select(*columns, F.col(ts).alias(VALID_FROM))
+
+
+def closed_by_next(openings: DataFrame, key: str) -> DataFrame:
+    """A history from its opened versions: each is valid until the next one of its key."""
+    by_key = Window.partitionBy(key).orderBy(VALID_FROM)
+    return openings.withColumn(VALID_TO, F.lead(VALID_FROM).over(by_key))
+
+
 def empty_history(state: DataFrame, columns: Sequence[str], ts: str) -> DataFrame:
     """A history with the schema ``fold_state`` produces and no rows."""
     ts_type = state.schema[ts].dataType

@@ -18,18 +18,21 @@ whenever ``updated_at`` beats every earlier folded ``updated_at``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martcraft import schemas
 from martcraft.operators.dedupe import asc_nulls_last, keep_first, rank_within_key
-from martcraft.operators.scd2 import (VALID_FROM, VALID_TO, empty_history, fold_state,
-                                      interval_violations, version_at, versions_at_instant,
-                                      versions_from_states)
+from martcraft.operators.scd2 import (VALID_FROM, VALID_TO, closed_by_next, empty_history, fold_state,
+                                      interval_violations, opened_versions, version_at,
+                                      versions_at_instant, versions_from_states)
 from martcraft.plans import staging
 from martcraft.plans.marts import attributable_lines
 from martcraft.plans.retail import RetailPipeline, workspace
 from martcraft.functions.money import cents_to_usd
+from martcraft.functions.text import clean_email
 from martcraft.operators.calendar import month_start
 from martcraft.session import stored
 from martcraft.sources.tables import VersionedTable, read_text_file, write_text_file
@@ -38,6 +41,7 @@ KEY = "customer_id"
 TS = "updated_at"
 COLUMNS = schemas.STG_CUSTOMERS_COLUMNS
 DEFAULT_INSTANT = "2025-12-31 23:59:59"
+ADDED_TO = "added-to="
 
 
 def crm_states(raw_customers: DataFrame) -> DataFrame:
@@ -90,6 +94,25 @@ def fold_extract(history: DataFrame | None, raw_customers: DataFrame, extract_da
     return fold_state(history.select(*schemas.HISTORY_COLUMNS), state, KEY, TS, COLUMNS)
 
 
+def state_changes(earlier: DataFrame, extract: DataFrame, extract_date) -> DataFrame:
+    """The CRM state at ``extract_date``, the newest, without accounts that cannot have changed.
+
+    It holds the accounts of the new ``extract`` and all that ever shared an email with another,
+    since the merge may now keep one it dropped before.  Shared emails are found by hashes; equal
+    hashes of different emails only add accounts that have not changed.
+    """
+    received = earlier.unionByName(extract).withColumn("_account", F.xxhash64(KEY))
+    held = received.where(clean_email("email").isNotNull()).select(
+        "_account", F.xxhash64(clean_email("email")).alias("_email"))
+    shared = stored(held.groupBy("_email").agg(F.min("_account").alias("_least"), F.max("_account").alias("_most"))
+                    .where(F.col("_least") != F.col("_most")).select("_email"))
+    # Stored, so that their known size decides how they are joined.
+    sharing = stored(held.join(shared, "_email", "left_semi").select("_account").distinct())
+    alone = extract.withColumn("_account", F.xxhash64(KEY)).join(sharing, "_account", "left_anti")
+    rows = received.join(sharing, "_account", "left_semi").unionByName(alone).drop("_account")
+    return staging.stage_customers_as_of(rows, extract_date)
+
+
 def changed_accounts(history: DataFrame, raw_customers: DataFrame, extract_date) -> int:
     """Accounts the fold of ``extract_date`` would open or close a version for."""
     state = staging.stage_customers_as_of(raw_customers, extract_date).select(KEY, TS)
@@ -100,21 +123,42 @@ def changed_accounts(history: DataFrame, raw_customers: DataFrame, extract_date)
 
 
 class CustomerHistoryStore:
-    """The stored customer history: immutable versions plus the list of folded extracts."""
+    """The stored customer history: immutable versions plus the list of folded extracts.
+
+    A stored version is either the whole history or only what an extract added to the one
+    before; its list of extracts then names that one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root)
         self.spark = spark
 
     def read(self) -> DataFrame | None:
-        return self.table.read()
+        parts = self._parts()
+        if len(parts) < 2:
+            return parts[0] if parts else None
+        return closed_by_next(self._openings(parts), KEY).select(*schemas.HISTORY_COLUMNS)
+
+    def _parts(self) -> list[DataFrame]:
+        """The newest whole history after what was added to it since."""
+        parts, version = [], self.table.latest()
+        while version is not None:
+            parts.append(self.table.read(version))
+            added_to = [line for line in self._listed(version) if line.startswith(ADDED_TO)]
+            version = int(added_to[0].removeprefix(ADDED_TO)) if added_to else None
+        return parts
+
+    def _openings(self, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [part.select(*COLUMNS, VALID_FROM) for part in parts])
+
+    def _listed(self, version: int) -> list[str]:
+        return (read_text_file(self.spark, self._folded_path(version)) or "").split()
 
     def folded_extracts(self) -> list[str]:
         version = self.table.latest()
         if version is None:
             return []
-        text = read_text_file(self.spark, self._folded_path(version))
-        return sorted(text.split()) if text else []
+        return sorted(line for line in self._listed(version) if not line.startswith(ADDED_TO))
 
     def _folded_path(self, version: int) -> str:
         return f"{self.table.root}/_folded-{version:08d}"
@@ -124,6 +168,30 @@ class CustomerHistoryStore:
         write_text_file(self.spark, self._folded_path(self.table.next_version()), "\n".join(sorted(folded)))
         return self.table.publish(history.select(*schemas.HISTORY_COLUMNS))
 
+    def take(self, arrived: DataFrame, earlier: DataFrame) -> None:
+        """Fold rows that just arrived, given all rows received before them.
+
+        An extract newer than all folded ones stores only the versions it opens.  Anything
+        else that is new goes through :meth:`catch_up`.
+        """
+        folded = self.folded_extracts()
+        fresh = [f for f in extract_fingerprint(arrived.distinct()) if f not in folded]
+        if not fresh:
+            return
+        if not folded or fresh[0][:10] <= folded[-1][:10]:
+            self.catch_up(earlier.unionByName(arrived))
+            return
+        for fingerprint in fresh:
+            extract_date = fingerprint[:10]
+            extract = arrived.where(F.col("extract_date") == F.lit(extract_date).cast("date"))
+            opened = opened_versions(self._openings(self._parts()), state_changes(earlier, extract, extract_date),
+                                     KEY, TS, COLUMNS)
+            folded = folded + [fingerprint]
+            listed = [*sorted(folded), f"{ADDED_TO}{self.table.latest()}"]
+            write_text_file(self.spark, self._folded_path(self.table.next_version()), "\n".join(listed))
+            self.table.publish(opened)
+            earlier = earlier.unionByName(extract)
+
     def catch_up(self, received: DataFrame) -> DataFrame:
         """Bring the history in line with all CRM rows received so far.
 

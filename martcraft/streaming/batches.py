@@ -18,8 +18,11 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{PREFIX}{batch_id:012d}")
+    def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write (or, on replay, rewrite) one batch; returns the rows as stored."""
+        path = f"{self.path}/{PREFIX}{batch_id:012d}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the one numbered ``before``."""

@@ -2,8 +2,8 @@
 
 Extract files arrive one delivery at a time.  Each micro-batch first stores
 its raw rows (one folder per batch id, overwritten if the batch is replayed),
-then brings the stored history in line with all rows received.  The history
-store remembers the content of the extracts it has folded, so a repeated
+then folds them into the stored history, which keeps per extract only the
+versions it opened.  The history store remembers the content of the extracts it has folded, so a repeated
 delivery folds nothing twice, an extract may come in several files, and a new
 history version is published only once it is complete.
 """
@@ -27,8 +27,7 @@ def run_customer_history_stream(raw_stream: DataFrame, raw_log_path: str, histor
     seen = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        raw_log.write_batch(batch, batch_id)
-        store.catch_up(raw_log.read())
+        store.take(raw_log.write_batch(batch, batch_id), raw_log.read(before=batch_id))
         seen.append(batch_id)
 
     writer = (raw_stream.writeStream.option("checkpointLocation", checkpoint)

@@ -143,3 +143,32 @@ def test_extract_in_several_files_and_redelivery(spark, tmp_path):
     versions = store.table.versions()
     store.catch_up(received.union(rows([2], 1)))
     assert store.table.versions() == versions
+
+
+def test_newer_extract_adds_only_the_versions_it_opens(spark, tmp_path):
+    """Made-up CRM rows: C-2 loses a shared email to C-1 until C-1 takes another one."""
+    import datetime as dt
+
+    from helpers import raw_customers
+    from martcraft.plans import history
+
+    def row(i, email, day):
+        return (f"C-{i}", "A", "B", email, "US", f"2024-06-0{i}", f"{day} 00:00:00")
+
+    extracts = [[row(1, "x@example.com", "2024-07-01"), row(2, "x@example.com", "2024-07-01"), row(3, None, "2024-07-01")],
+                [row(3, None, "2025-01-20"), row(4, "y@example.com", "2025-01-21")],
+                [row(1, "z@example.com", "2025-02-20"), row(4, "y@example.com", "2024-01-01")],
+                [row(5, "z@example.com", "2025-03-20")]]
+    store, received = history.CustomerHistoryStore(spark, str(tmp_path / "history")), raw_customers(spark, [])
+    for month, rows in enumerate(extracts, 1):
+        arrived = raw_customers(spark, rows, dt.date(2025, month, 1))
+        store.take(arrived, received)
+        received = received.union(arrived)
+        store.take(arrived, received)  # delivered again
+        want = history.snapshot_history(received)
+        assert sorted(map(str, store.read().collect())) == sorted(map(str, want.select(*store.read().columns).collect()))
+    assert [store.table.read(v).count() for v in store.table.versions()] == [2, 2, 2, 0]
+    late = raw_customers(spark, [row(6, "y@example.com", "2025-01-05")], dt.date(2025, 2, 1))
+    store.take(late, received)
+    want = history.snapshot_history(received.union(late))
+    assert sorted(map(str, store.read().collect())) == sorted(map(str, want.select(*store.read().columns).collect()))
