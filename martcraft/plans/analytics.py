@@ -111,11 +111,13 @@ def cohort_retention(order_lines: DataFrame, stg_customers: DataFrame) -> DataFr
 
 
 def new_vs_returning(order_lines: DataFrame) -> DataFrame:
-    per_order = customer_orders(attributable_lines(order_lines))
-    first_day = per_order.groupBy("customer_id").agg(F.min("order_date").alias("_first_day"))
-    tagged = per_order.join(first_day, "customer_id").withColumn(
-        "segment", F.when(F.col("order_date") == F.col("_first_day"), F.lit("new"))
-        .otherwise(F.lit("returning")))
+    # Dealt by order and joined by day, or one task would hold all orders of the largest customer.
+    lines = attributable_lines(order_lines).select("customer_id", "order_id", "order_date", "line_revenue_cents")
+    per_order = customer_orders(lines.repartition("order_id"))
+    first_day = per_order.groupBy("customer_id").agg(F.min("order_date").alias("order_date")) \
+        .withColumn("segment", F.lit("new"))
+    tagged = per_order.join(first_day, ["customer_id", "order_date"], "left") \
+        .withColumn("segment", F.coalesce("segment", F.lit("returning")))
     return tagged.groupBy("order_date", "segment").agg(
         F.countDistinct("customer_id").cast("long").alias("customers"),
         F.countDistinct("order_id").cast("long").alias("orders"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
-from martcraft.plans import arrivals
+from martcraft.plans import analytics, arrivals
 from martcraft.plans.retail import RetailPipeline
+from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE
 
 
 def _plan(df) -> str:
@@ -54,3 +56,9 @@ def test_email_merge_keeps_missing_emails_out_of_the_window(pipe):
 
 def test_duplicate_profile_does_not_multiply_rows(pipe):
     assert "Expand" not in _plan(arrivals.duplicate_events(pipe.raw_orders, pipe.stg_orders))
+
+
+def test_orders_of_the_largest_customer_are_spread_over_days(pipe):
+    plan = _plan(analytics.new_vs_returning(pipe.customer_lines))
+    assert re.search(r"Join \[customer_id#\d+, order_date#\d+\]", plan)
+    assert pipe.spark.conf.get(HASH_JOIN_SIZE) == pipe.spark.conf.get(PARTITION_SIZE)
