@@ -92,15 +92,15 @@ def customer_orders(lines: DataFrame) -> DataFrame:
 
 
 def cohort_retention(order_lines: DataFrame, stg_customers: DataFrame) -> DataFrame:
-    per_order = (attributable_lines(order_lines)
-                 .withColumn("order_month", month_start("order_date"))
-                 .groupBy("customer_id", "order_id", "order_month")
-                 .agg(F.sum("line_revenue_cents").alias("revenue_cents")))
+    lines = attributable_lines(order_lines).select("customer_id", "order_id", "order_date", "line_revenue_cents")
     customers = stg_customers.select("customer_id",
                                      month_start("signup_date").alias("cohort_month"))
-    joined = per_order.join(customers, "customer_id", "inner").withColumn(
-        "month_offset", months_between_starts(F.col("order_month"), F.col("cohort_month")))
-    activity = joined.groupBy("cohort_month", "month_offset").agg(
+    joined = lines.join(customers, "customer_id", "inner").withColumn(
+        "month_offset", months_between_starts(month_start("order_date"), F.col("cohort_month")))
+    # Dealt by order, or one task would hold all orders of the largest customer.
+    per_order = joined.repartition("order_id").groupBy("customer_id", "order_id", "cohort_month", "month_offset") \
+        .agg(F.sum("line_revenue_cents").alias("revenue_cents"))
+    activity = per_order.groupBy("cohort_month", "month_offset").agg(
         F.countDistinct("customer_id").cast("long").alias("active_customers"),
         F.countDistinct("order_id").cast("long").alias("orders"),
         F.sum("revenue_cents").alias("revenue_cents"))

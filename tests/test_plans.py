@@ -62,3 +62,8 @@ def test_orders_of_the_largest_customer_are_spread_over_days(pipe):
     plan = _plan(analytics.new_vs_returning(pipe.customer_lines))
     assert re.search(r"Join \[customer_id#\d+, order_date#\d+\]", plan)
     assert pipe.spark.conf.get(HASH_JOIN_SIZE) == pipe.spark.conf.get(PARTITION_SIZE)
+
+
+def test_cohorts_count_orders_dealt_by_order(pipe):
+    plan = _plan(analytics.cohort_retention(pipe.customer_lines, pipe.stg_customers))
+    assert re.search(r"hashpartitioning\(order_id#\d+, \d+\), REPARTITION_BY_COL", plan)
