@@ -7,16 +7,27 @@ rule.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicated_values(df: DataFrame, column: str) -> DataFrame:
-    """``(value, n)`` for every non-NULL value occurring in more than one row."""
-    return (df.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
+#: Values that one task counts, when nearly all are different.
+VALUES_PER_TASK = 500_000
+
+
+def duplicated_values(df: DataFrame, column: str, rows: int | None = None) -> DataFrame:
+    """``(value, n)`` for every non-NULL value occurring in more than one row.
+
+    Given the number of ``rows``, it takes as many tasks as keep the values of each few; Spark
+    would choose them by the bytes of compressed keys, which tell little of the memory needed.
+    """
+    values = df.where(F.col(column).isNotNull()).select(column)
+    if rows is not None:
+        values = values.repartition(math.ceil(rows / VALUES_PER_TASK) or 1, column)
+    return (values.groupBy(F.col(column).alias("value"))
             .agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1))
 

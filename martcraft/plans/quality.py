@@ -55,10 +55,17 @@ RULES = ("no_negative_revenue", "revenue_reconciles", "no_future_orders")
 
 # --------------------------------------------------------------------------- checks
 
+def duplicated_keys(relations: dict[str, DataFrame]) -> list[tuple[str, str, DataFrame]]:
+    """Relation, key column and ``(value, n)`` of its duplicated keys, for every published relation."""
+    # The marts have fewer rows than the relations they are built from, which are counted.
+    rows = {name: relations[name].count() for name in ("stg_orders", "stg_customers", "stg_products", "int_order_lines")}
+    rows["mart_customer_lifetime_value"] = rows["stg_customers"]
+    return [(rel, column, checks.duplicated_values(relations[rel], column, rows.get(rel))) for rel, column in UNIQUE_KEYS]
+
+
 def unique_key_violations(relations: dict[str, DataFrame]) -> DataFrame:
     parts = []
-    for rel, column in UNIQUE_KEYS:
-        dup = checks.duplicated_values(relations[rel], column)
+    for rel, column, dup in duplicated_keys(relations):
         parts.append(dup.select(F.lit(rel).alias("relation"), F.lit(column).alias("column_name"),
                                 F.col("value").cast("string").alias("value"),
                                 F.col("n").cast("long").alias("n")))
@@ -136,8 +143,8 @@ def test_report(pipe: RetailPipeline, user_tests: dict[str, str] | None = None)
     """
     rel = pipe.published()
     parts = []
-    for relation, column in UNIQUE_KEYS:
-        n = checks.duplicated_values(rel[relation], column).agg(F.count(F.lit(1)).alias("failures"))
+    for relation, column, dup in duplicated_keys(rel):
+        n = dup.agg(F.count(F.lit(1)).alias("failures"))
         parts.append(n.select(F.lit(f"unique:{relation}.{column}").alias("test_name"), "failures"))
     nulls = null_column_counts(rel).select(
         F.concat(F.lit("not_null:"), F.col("relation"), F.lit("."), F.col("column_name"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from martcraft.operators import checks
 from martcraft.plans import analytics, arrivals
 from martcraft.plans.retail import RetailPipeline
 from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE
@@ -67,3 +68,10 @@ def test_orders_of_the_largest_customer_are_spread_over_days(pipe):
 def test_cohorts_count_orders_dealt_by_order(pipe):
     plan = _plan(analytics.cohort_retention(pipe.customer_lines, pipe.stg_customers))
     assert re.search(r"hashpartitioning\(order_id#\d+, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_duplicate_keys_take_more_tasks_for_more_rows(spark):
+    keys = spark.range(100).selectExpr("CAST(id % 99 AS STRING) AS key")
+    found = checks.duplicated_values(keys, "key", rows=3 * checks.VALUES_PER_TASK)
+    assert found.rdd.getNumPartitions() == 3
+    assert [tuple(r) for r in found.collect()] == [("0", 2)]
