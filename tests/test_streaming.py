@@ -6,6 +6,7 @@ The order rows are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from helpers import raw_orders
 from martcraft.plans.arrivals import DailyMartStore
@@ -18,6 +19,9 @@ LOAD_3 = dt.datetime(2025, 1, 4, 3)
 
 def _deliver(spark, folder, name, rows, loaded_at):
     raw_orders(spark, rows, loaded_at).coalesce(1).write.parquet(f"{folder}/{name}")
+    # The stream takes files by their time, which some file systems keep in whole seconds only.
+    for file in (folder / name).glob("*.parquet"):
+        os.utime(file, (loaded_at.timestamp(), loaded_at.timestamp()))
 
 
 def test_moves_and_invalidations_restate_days(spark, tmp_path):
