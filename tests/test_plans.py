@@ -10,7 +10,7 @@ import pytest
 from martcraft.operators import checks
 from martcraft.plans import analytics, arrivals
 from martcraft.plans.retail import RetailPipeline
-from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE
+from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE, SPLIT_SIZE, prepare_session
 
 
 def _plan(df) -> str:
@@ -75,3 +75,13 @@ def test_duplicate_keys_take_more_tasks_for_more_rows(spark):
     found = checks.duplicated_values(keys, "key", rows=3 * checks.VALUES_PER_TASK)
     assert found.rdd.getNumPartitions() == 3
     assert [tuple(r) for r in found.collect()] == [("0", 2)]
+
+
+def test_tasks_read_no_more_than_they_can_sort(spark):
+    before = spark.conf.get(SPLIT_SIZE)
+    try:
+        for given, used in (("134217728b", "32m"), ("1m", "1m")):
+            spark.conf.set(SPLIT_SIZE, given)
+            assert prepare_session(spark).conf.get(SPLIT_SIZE) == used
+    finally:
+        spark.conf.set(SPLIT_SIZE, before)
