@@ -42,11 +42,11 @@ def enrich_order_lines(stg_orders: DataFrame, stg_customers: DataFrame,
 
     Line revenue is ``quantity * unit_price_usd`` computed exactly and rounded
     to cents; it is carried as whole cents (``line_revenue_cents``) for the
-    marts and as a ``double`` for publication.
+    marts and as a ``double`` for publication.  What follows from other columns is
+    added after the joins, so that they do not shuffle it.
     """
-    lines = revenue_lines(stg_orders).select(
-        "order_line_id", "order_id", "order_date", "created_at", "customer_id", "product_id",
-        "quantity", "unit_price_usd", "unit_price_usd_exact", "unit_price_exact", "currency",
-        "status", "line_revenue_cents")
-    return product_lines(customer_lines(lines, stg_customers), stg_products) \
+    lines = stg_orders.select("order_line_id", "order_id", "created_at", "customer_id", "product_id", "quantity",
+                              "unit_price_usd_exact", "unit_price_exact", "currency", "status")
+    return revenue_lines(product_lines(customer_lines(lines, stg_customers), stg_products)) \
+        .withColumn("unit_price_usd", F.col("unit_price_usd_exact").cast("double")) \
         .withColumn("line_revenue_usd", cents_to_usd("line_revenue_cents"))

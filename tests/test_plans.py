@@ -8,7 +8,7 @@ import re
 import pytest
 
 from martcraft.operators import checks
-from martcraft.plans import analytics, arrivals
+from martcraft.plans import analytics, arrivals, enrich
 from martcraft.plans.retail import RetailPipeline
 from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE, SPLIT_SIZE, prepare_session
 
@@ -85,3 +85,10 @@ def test_tasks_read_no_more_than_they_can_sort(spark):
             assert prepare_session(spark).conf.get(SPLIT_SIZE) == used
     finally:
         spark.conf.set(SPLIT_SIZE, before)
+
+
+def test_enrichment_joins_carry_no_derived_columns(pipe):
+    plan = enrich.enrich_order_lines(pipe.stg_orders, pipe.stg_customers, pipe.stg_products) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Join ")
+    assert "AS line_revenue_cents" in above and "AS line_revenue_cents" not in below
