@@ -35,23 +35,35 @@ FEATURES = ("recency_days", "tenure_days", "orders", "revenue", "avg_order_value
 FORECAST_DAYS = 7
 
 
+def orders_by_day(lines: DataFrame) -> DataFrame:
+    """Revenue of each customer's orders per day: all that the features and outcomes are made of."""
+    return lines.groupBy("customer_id", "order_id", "order_date").agg(
+        F.sum("line_revenue_cents").alias("line_revenue_cents"))
+
+
 def customer_features(lines: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
     """Value features of every customer from the history up to ``cutoff``.
 
     For a customer without orders recency counts from signup, and all else is zero.
+    Orders are summed up first, which counts them without a copy of the lines for each
+    count and spreads those of one customer over many tasks.
     """
     c = F.lit(cutoff).cast("date")
     hist = lines.where(F.col("order_date") <= c)
     in_days = F.datediff(c, F.col("order_date"))
-    per_customer = hist.groupBy("customer_id").agg(
-        F.datediff(c, F.max("order_date")).alias("recency_days"),
-        F.countDistinct("order_id").alias("orders"),
-        (F.sum("line_revenue_cents") / 100.0).alias("revenue"),
-        F.countDistinct(F.when(in_days < HORIZON_DAYS, F.col("order_id"))).alias("orders_90d"),
-        (F.coalesce(F.sum(F.when(in_days < HORIZON_DAYS, F.col("line_revenue_cents"))),
-                    F.lit(0)) / 100.0).alias("revenue_90d"),
-        F.countDistinct(F.when(in_days < 365, F.col("order_id"))).alias("orders_365d"),
-        F.countDistinct("order_date").alias("active_days"))
+    per_order = hist.groupBy("customer_id", "order_id").agg(
+        F.min(in_days).alias("age"), F.sum("line_revenue_cents").alias("cents"),
+        F.sum(F.when(in_days < HORIZON_DAYS, F.col("line_revenue_cents"))).alias("cents_90d"))
+    active_days = hist.select("customer_id", "order_date").distinct().groupBy("customer_id").agg(
+        F.count("order_date").alias("active_days"))
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.min("age").alias("recency_days"),
+        F.count("order_id").alias("orders"),
+        (F.sum("cents") / 100.0).alias("revenue"),
+        F.count(F.when(F.col("age") < HORIZON_DAYS, F.col("order_id"))).alias("orders_90d"),
+        (F.coalesce(F.sum("cents_90d"), F.lit(0)) / 100.0).alias("revenue_90d"),
+        F.count(F.when(F.col("age") < 365, F.col("order_id"))).alias("orders_365d")) \
+        .join(active_days, "customer_id")
     profile = customers.select("customer_id",
                                F.datediff(c, F.col("signup_date")).alias("tenure_days"))
     out = (profile.join(per_customer, "customer_id", "left")
@@ -90,9 +102,11 @@ def predict_customer_value(order_lines: DataFrame, stg_customers: DataFrame,
 
     Without an order so far, lifetime revenue is zero and days_since_last_order NULL.
     """
-    lines = attributable_lines(order_lines)
+    # Stored, as the features at both dates and the outcomes read the orders, and the trees
+    # read the examples more than once.
+    lines = stored(orders_by_day(attributable_lines(order_lines)))
     train_cutoff = as_of - dt.timedelta(days=HORIZON_DAYS)
-    model = value_model().fit(training_examples(lines, stg_customers, train_cutoff))
+    model = value_model().fit(stored(training_examples(lines, stg_customers, train_cutoff)))
     scored = model.transform(customer_features(lines, stg_customers, as_of))
     history = lines.where(F.col("order_date") <= F.lit(as_of)).groupBy("customer_id").agg(
         F.sum("line_revenue_cents").alias("_cents"))
@@ -159,6 +173,7 @@ def expected_volume(order_lines: DataFrame, forecast_days: int = FORECAST_DAYS,
 def predicted_customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Learned 90-day revenue forecast per customer from order history and profile."""
     pipe = RetailPipeline.from_folder(spark, folder)
+    pipe.stg_customers = stored(pipe.stg_customers)  # read with the orders and at both dates
     return predict_customer_value(pipe.customer_lines, pipe.stg_customers, pipe.as_of)
 
 

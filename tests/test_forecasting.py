@@ -67,3 +67,19 @@ def test_models_train_on_stored_rows(pipe, monkeypatch, model, forecast):
     with pytest.raises(Trained) as seen:
         forecast(pipe)
     assert seen.value.args and not any("raw_" in file for file in seen.value.args)
+
+
+def test_customer_features_by_hand(spark):
+    cutoff = dt.date(2026, 1, 1)
+    # Order O1 has lines on two days, one of them within the last 90.
+    lines = spark.createDataFrame(
+        [("C1", "O1", dt.date(2025, 9, 1), 100), ("C1", "O1", dt.date(2025, 12, 1), 50),
+         ("C1", "O2", dt.date(2025, 12, 1), 25), ("C1", "O3", dt.date(2024, 6, 1), 25),
+         ("C1", "O4", dt.date(2026, 1, 2), 999)],
+        "customer_id string, order_id string, order_date date, line_revenue_cents long")
+    customers = spark.createDataFrame([("C1", dt.date(2024, 1, 1)), ("C2", dt.date(2025, 12, 22))],
+                                      "customer_id string, signup_date date")
+    for rows in (lines, forecasting.orders_by_day(lines)):
+        found = {r.customer_id: tuple(r)[1:] for r in forecasting.customer_features(rows, customers, cutoff).collect()}
+        assert found == {"C1": (31.0, 731.0, 3.0, 2.0, 2.0 / 3, 2.0, 0.75, 2.0, 3.0),
+                         "C2": (10.0, 10.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)}

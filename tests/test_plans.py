@@ -8,7 +8,7 @@ import re
 import pytest
 
 from martcraft.operators import checks
-from martcraft.plans import analytics, arrivals, enrich
+from martcraft.plans import analytics, arrivals, enrich, forecasting
 from martcraft.plans.retail import RetailPipeline
 from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE, SPLIT_SIZE, prepare_session
 
@@ -92,3 +92,7 @@ def test_enrichment_joins_carry_no_derived_columns(pipe):
         ._jdf.queryExecution().optimizedPlan().toString()
     above, _, below = plan.partition("Join ")
     assert "AS line_revenue_cents" in above and "AS line_revenue_cents" not in below
+
+
+def test_customer_features_do_not_multiply_rows(pipe):
+    assert "Expand" not in _plan(forecasting.customer_features(pipe.customer_lines, pipe.stg_customers, pipe.as_of))
