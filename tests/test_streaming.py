@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 from helpers import raw_orders
+from martcraft.plans import staging
 from martcraft.plans.arrivals import DailyMartStore
 from martcraft.streaming import orders as order_stream
 
@@ -53,3 +54,18 @@ def test_moves_and_invalidations_restate_days(spark, tmp_path):
     staged = {r.order_line_id: r.created_at
               for r in order_stream.StagedLineLog(spark, log).staged_lines().collect()}
     assert staged == {"L1": dt.datetime(2025, 1, 2, 10), "L3": dt.datetime(2025, 1, 2, 9)}
+
+
+def test_best_copy_is_read_back_from_its_priority(spark):
+    rows = raw_orders(spark, [
+        ("L1", "O1", "C1", "P1", "2", "10.00", "EUR", "completed", "2025-01-01 10:00:00"),
+        ("L1", "O1", None, "P1", "3", "10.50", "EUR", "refunded", "2025-01-03 11:12:13"),
+        ("L2", "", "C1", "P1", "x", "-1", "XXX", "pending", "no time")], LOAD_1)
+    best = order_stream.best_copies(rows)
+    newest = staging.newest_copies(staging.clean_order_rows(rows))
+    columns = ["order_line_id", *staging.COPY_PAYLOAD]
+    assert best.select(columns).schema.simpleString() == newest.select(columns).schema.simpleString()
+    assert sorted(best.select(columns).collect(), key=lambda r: r[0]) \
+        == sorted(newest.select(columns).collect(), key=lambda r: r[0])
+    # The state holds each value once, not once to compare and once to keep.
+    assert "AS row" not in best._jdf.queryExecution().optimizedPlan().toString()
