@@ -69,3 +69,8 @@ def test_best_copy_is_read_back_from_its_priority(spark):
         == sorted(newest.select(columns).collect(), key=lambda r: r[0])
     # The state holds each value once, not once to compare and once to keep.
     assert "AS row" not in best._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_state_saves_changes_only(spark):
+    order_stream.use_rocksdb_state(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled") == "true"
