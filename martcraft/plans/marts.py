@@ -65,10 +65,12 @@ def customer_lifetime_value(order_lines: DataFrame, stg_customers: DataFrame,
 
     The rollup is computed before the join (one row per customer), so the
     join never sees order-line volume, and it drops the lines no customer claims.
+    Stored customer ids compress to a small part of their size in memory, for which
+    Spark would hand all customers to every task; the merge deals them out instead.
     """
     rollup = customer_rollup_cents(completed_lines(order_lines), as_of)
     customers = stg_customers.select("customer_id", "email", "country", "signup_date")
-    joined = customers.join(rollup, "customer_id", "inner")
+    joined = customers.hint("merge").join(rollup, "customer_id", "inner")
     return joined.select(
         "customer_id", "email", "country", "signup_date", "first_order_date", "last_order_date",
         F.col("total_orders").cast("long").alias("total_orders"),

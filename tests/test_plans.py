@@ -96,3 +96,8 @@ def test_enrichment_joins_carry_no_derived_columns(pipe):
 
 def test_customer_features_do_not_multiply_rows(pipe):
     assert "Expand" not in _plan(forecasting.customer_features(pipe.customer_lines, pipe.stg_customers, pipe.as_of))
+
+
+def test_lifetime_value_hands_no_task_all_customers(pipe):
+    plan = _plan(pipe.customer_lifetime_value)
+    assert "SortMergeJoin [customer_id" in plan and "Broadcast" not in plan
