@@ -8,6 +8,7 @@ import re
 import pytest
 
 from martcraft.operators import checks
+from martcraft.operators.joins import lookup_join
 from martcraft.plans import analytics, arrivals, enrich, forecasting
 from martcraft.plans.retail import RetailPipeline
 from martcraft.session import HASH_JOIN_SIZE, PARTITION_SIZE, SPLIT_SIZE, prepare_session
@@ -101,3 +102,17 @@ def test_customer_features_do_not_multiply_rows(pipe):
 def test_lifetime_value_hands_no_task_all_customers(pipe):
     plan = _plan(pipe.customer_lifetime_value)
     assert "SortMergeJoin [customer_id" in plan and "Broadcast" not in plan
+
+
+def test_lookup_does_not_sort_the_lines_of_the_largest_customer(spark):
+    lines = prepare_session(spark).range(1000).selectExpr("concat('C', 1 + id div 1000) AS customer_id", "id")
+    customers = spark.range(9).selectExpr("concat('C', id) AS customer_id", "'DE' AS country")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = lookup_join(lines, customers, "customer_id", ["country"])
+        assert {r.country for r in joined.collect()} == {"DE"}
+        final = _plan(joined).partition("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in final and "Sort" not in final
